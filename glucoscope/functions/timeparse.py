@@ -42,4 +42,4 @@ def nan_to_null(c: str | Column) -> Column:
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end`` for zone-less timestamps."""
-    return F.timestampdiff("SECOND", _col(start), _col(end))
+    return F.timestamp_diff("SECOND", _col(start), _col(end))
