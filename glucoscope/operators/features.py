@@ -59,3 +59,20 @@ def standardize(points: DataFrame, cols: Sequence[str], suffix: str = "_z") -> D
             z = (F.col(c) - F.lit(mean)) / F.lit(sd)
         out = out.withColumn(f"{c}{suffix}", z)
     return out
+
+
+def standardize_by(points: DataFrame, cols: Sequence[str], groups: Sequence[str], suffix: str = "_z") -> DataFrame:
+    """Z-score each column within each group (population deviation; constant columns become 0)."""
+    stats = points.groupBy(*groups).agg(*[
+        f(c).alias(f"_{name}_{c}") for c in cols for name, f in (("mean", F.avg), ("sd", F.stddev_pop))
+    ])
+    out = points.join(stats, list(groups))
+    for c in cols:
+        sd = F.col(f"_sd_{c}")
+        out = out.withColumn(
+            f"{c}{suffix}",
+            F.when(sd.isNull(), F.lit(None).cast("double"))
+            .when(sd == 0, F.lit(0.0))
+            .otherwise((F.col(c) - F.col(f"_mean_{c}")) / sd),
+        )
+    return out.drop(*[f"_{n}_{c}" for c in cols for n in ("mean", "sd")])

@@ -121,14 +121,14 @@ def global_index(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     ranged = cut_lineage(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
+        .withColumn("_gi_part", F.spark_partition_id())
+        .withColumn("_gi_mono", F.monotonically_increasing_id())
     )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    sizes = ranged.groupBy("_gi_part").agg(F.count(F.lit(1)).alias("_gi_n"), F.min("_gi_mono").alias("_gi_first"))
+    before = Window.orderBy("_gi_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_gi_part", "_gi_first", F.coalesce(F.sum("_gi_n").over(before), F.lit(0)).alias("_gi_offset"))
     return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_mono") - F.col("_first")).cast("long"))
-        .drop("_part", "_mono", "_first", "_offset")
+        ranged.join(F.broadcast(offsets), "_gi_part")
+        .withColumn(name, (F.col("_gi_offset") + F.col("_gi_mono") - F.col("_gi_first")).cast("long"))
+        .drop("_gi_part", "_gi_mono", "_gi_first", "_gi_offset")
     )
