@@ -126,3 +126,46 @@ def window_matrix(isolated: DataFrame, cells: DataFrame, shape: DataFrame) -> Da
             F.transform(positions, lambda i: F.try_element_at(F.col("_cells"), i)).alias("values"),
         )
     )
+
+
+def postprandial_response(
+    isolated: DataFrame,
+    readings: DataFrame,
+    before_minutes: int = WINDOW_BEFORE_MINUTES,
+    after_minutes: int = WINDOW_AFTER_MINUTES,
+) -> DataFrame:
+    """Per isolated meal: baseline before eating, peak within the window after it, and time to peak.
+
+    baseline is the last valid reading in [meal - before, meal]; peak the highest
+    valid reading in (meal, meal + after], reached first after peak_minutes.
+    Uses the same bucketed range join as ``event_windows``.
+    """
+    width = before_minutes + after_minutes
+    lo = F.col("meal_ts") - F.make_dt_interval(mins=F.lit(before_minutes))
+    hi = F.col("meal_ts") + F.make_dt_interval(mins=F.lit(after_minutes))
+    m = isolated.select(
+        "subject_id", "event_id", "meal_ts", "carbs", lo.alias("_lo"), hi.alias("_hi")
+    ).withColumn(
+        "_bucket",
+        F.explode(F.sequence(F.floor(_minute_of_epoch("_lo") / width), F.floor(_minute_of_epoch("_hi") / width))),
+    )
+    r = readings.filter(F.col("glucose").isNotNull()).select(
+        "subject_id", "reading_id", "ts", "glucose", F.floor(_minute_of_epoch("ts") / width).alias("_bucket")
+    )
+    near = m.join(r, ["subject_id", "_bucket"]).filter((F.col("ts") >= F.col("_lo")) & (F.col("ts") <= F.col("_hi")))
+    pre = F.col("ts") <= F.col("meal_ts")
+    post = F.col("ts") > F.col("meal_ts")
+    stats = near.groupBy("event_id").agg(
+        F.max_by("glucose", F.when(pre, F.struct("ts", "reading_id"))).alias("baseline"),
+        F.max(F.when(post, F.col("glucose"))).alias("peak"),
+        F.min_by("ts", F.when(post, F.struct(-F.col("glucose"), F.col("ts")))).alias("_peak_ts"),
+    )
+    return (
+        isolated.select("subject_id", "event_id", "meal_ts", "carbs")
+        .join(stats, "event_id", "left")
+        .select(
+            "subject_id", "event_id", "carbs", "baseline", "peak",
+            (seconds_between("meal_ts", "_peak_ts") / F.lit(60.0)).alias("peak_minutes"),
+            (F.col("peak") - F.col("baseline")).alias("rise"),
+        )
+    )

@@ -127,3 +127,9 @@ def feature_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clustering input: published meal features with both features present."""
     feats = meal_features(spark, source_dir)
     return feats.filter(F.col("carbs").isNotNull() & F.col("mean_glucose").isNotNull())
+
+
+def postprandial_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per isolated meal: glucose before eating, the peak within two hours and time to reach it."""
+    iso = meals.isolated_meals(meals.meal_events(load_pump(spark, source_dir)))
+    return meals.postprandial_response(iso, load_readings(spark, source_dir))

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glucoscope.operators import ingest, modes, quality, ranges
+from glucoscope.operators import ingest, modes, patients, quality, ranges
 from glucoscope.runtime import output_root
 from glucoscope.sources import sinks
-from glucoscope.sources.tables import read_pump_raw, read_readings_raw
+from glucoscope.sources.tables import read_pump_raw, read_readings_raw, read_table
 
 
 def load_readings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,3 +86,57 @@ def time_in_range_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the report, publish it as a new table version and return the published rows."""
     path = sinks.publish_table(time_in_range_frame(spark, source_dir), output_root(spark), "time_in_range_report")
     return sinks.read_published(spark, path)
+
+
+def switch_effect_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per subject: change in whole-day time in range and below range from manual to automatic mode."""
+    report = time_in_range_frame(spark, source_dir)
+    wide = report.groupBy("subject_id").agg(
+        F.max(F.when(F.col("mode") == "manual", F.col("wholeday_in_range"))).alias("in_range_manual"),
+        F.max(F.when(F.col("mode") == "auto", F.col("wholeday_in_range"))).alias("in_range_auto"),
+        F.max(F.when(F.col("mode") == "manual", F.col("wholeday_hypo_l1"))).alias("hypo_manual"),
+        F.max(F.when(F.col("mode") == "auto", F.col("wholeday_hypo_l1"))).alias("hypo_auto"),
+    )
+    return wide.select(
+        "subject_id", "in_range_manual", "in_range_auto",
+        (F.col("in_range_auto") - F.col("in_range_manual")).alias("delta_in_range"),
+        "hypo_manual", "hypo_auto",
+        (F.col("hypo_auto") - F.col("hypo_manual")).alias("delta_hypo"),
+    )
+
+
+def cohort_time_in_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean whole-day time in range and below range per diabetes type and mode."""
+    people = patients.patient_directory(
+        read_table(spark, source_dir, "patients"), read_table(spark, source_dir, "clinics")
+    ).select("subject_id", F.coalesce(F.col("diabetes_type"), F.lit("unknown")).alias("diabetes_type"))
+    report = time_in_range_frame(spark, source_dir).join(people, "subject_id")
+    return report.groupBy("diabetes_type", "mode").agg(
+        F.count("wholeday_in_range").alias("subjects"),
+        F.avg("wholeday_in_range").alias("mean_in_range"),
+        F.avg("wholeday_hypo_l1").alias("mean_hypo_l1"),
+    )
+
+
+def clinic_time_in_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per clinic and mode: reporting subjects and their mean, min and max whole-day time in range."""
+    clinic_of = read_table(spark, source_dir, "patients").select("subject_id", "clinic_id")
+    per_clinic = (
+        time_in_range_frame(spark, source_dir).join(clinic_of, "subject_id")
+        .groupBy("clinic_id", "mode")
+        .agg(
+            F.count("wholeday_in_range").alias("subjects"),
+            F.avg("wholeday_in_range").alias("mean_in_range"),
+            F.min("wholeday_in_range").alias("min_in_range"),
+            F.max("wholeday_in_range").alias("max_in_range"),
+        )
+    )
+    sites = read_table(spark, source_dir, "clinics").select(
+        "clinic_id", F.trim("clinic_name").alias("clinic_name"),
+        F.explode(F.array(F.lit("manual"), F.lit("auto"))).alias("mode"),
+    )
+    return sites.join(per_clinic, ["clinic_id", "mode"], "left").select(
+        "clinic_id", "clinic_name", "mode",
+        F.coalesce(F.col("subjects"), F.lit(0)).cast("long").alias("subjects"),
+        "mean_in_range", "min_in_range", "max_in_range",
+    )
