@@ -39,34 +39,57 @@ def parse_readings(raw: DataFrame) -> DataFrame:
     )
 
 
+READING_VALUES = ["subject_id", "clinic_id", "ts", "glucose", "isig", "sensor_serial"]
+PUMP_VALUES = [
+    "subject_id", "clinic_id", "ts", "event_type", "alarm", "carbs", "bolus", "basal_rate", "bg_input", "notes",
+]
+
+
+def _partials(parsed: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """Per key: values (copies agree, so max picks the one value), earliest copy, copies, last arrival."""
+    return parsed.groupBy(key).agg(
+        *[F.max(v).alias(v) for v in values],
+        _earliest_arrival().alias("first"),
+        F.count(F.lit(1)).alias("copies"),
+        F.max("uploaded_at").alias("last_arrival"),
+    )
+
+
+def _merge(partials: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """Combine partial rows of the same key: the upsert rule, associative and commutative."""
+    return partials.groupBy(key).agg(
+        *[F.max(v).alias(v) for v in values],
+        F.min("first").alias("first"),
+        F.sum("copies").cast("long").alias("copies"),
+        F.max("last_arrival").alias("last_arrival"),
+    )
+
+
+def reading_partials(raw: DataFrame) -> DataFrame:
+    """Mergeable per-reading aggregates of a set of raw lines (one export, a batch, or all)."""
+    return _partials(parse_readings(raw), "reading_id", READING_VALUES)
+
+
+def merge_reading_partials(partials: DataFrame) -> DataFrame:
+    """Clean readings from any collection of partials; lines that never parse are left out."""
+    merged = _merge(partials, "reading_id", READING_VALUES).filter(F.col("ts").isNotNull())
+    return merged.select(
+        "reading_id", *READING_VALUES,
+        F.col("first.upload_id").alias("first_upload_id"),
+        F.col("first.uploaded_at").alias("first_uploaded_at"),
+        "copies", "last_arrival",
+    )
+
+
 def clean_readings(raw: DataFrame) -> DataFrame:
     """One row per reading_id with parsed time, values and arrival lineage.
 
     ``copies`` counts every input line of the reading, exact duplicates included.
     Readings whose text never parses are left out (see ``quarantine_bad_time``).
+    Built from the same partial aggregates that incremental merges apply one
+    export at a time, so a full rebuild and any sequence of merges agree.
     """
-    first = _earliest_arrival()
-    return (
-        parse_readings(raw)
-        .groupBy("reading_id")
-        .agg(
-            F.max("subject_id").alias("subject_id"),
-            F.max("clinic_id").alias("clinic_id"),
-            F.max("ts").alias("ts"),
-            F.max("glucose").alias("glucose"),
-            F.max("isig").alias("isig"),
-            F.max("sensor_serial").alias("sensor_serial"),
-            first.alias("first"),
-            F.count(F.lit(1)).alias("copies"),
-        )
-        .filter(F.col("ts").isNotNull())
-        .select(
-            "reading_id", "subject_id", "clinic_id", "ts", "glucose", "isig", "sensor_serial",
-            F.col("first.upload_id").alias("first_upload_id"),
-            F.col("first.uploaded_at").alias("first_uploaded_at"),
-            "copies",
-        )
-    )
+    return merge_reading_partials(reading_partials(raw)).select(*READING_COLUMNS)
 
 
 def readings(raw: DataFrame) -> DataFrame:
@@ -75,55 +98,61 @@ def readings(raw: DataFrame) -> DataFrame:
     Columns: reading_id, subject_id, clinic_id, ts, day, glucose, sensor_serial.
     Catalyst prunes the lineage aggregates that analyses do not use.
     """
-    return clean_readings(raw).select(
-        "reading_id", "subject_id", "clinic_id", "ts", F.to_date("ts").alias("day"),
-        "glucose", "sensor_serial",
-    )
+    return readings_view(clean_readings(raw))
 
 
 def parse_pump(raw: DataFrame) -> DataFrame:
     return raw.withColumn("ts", device_timestamp("event_date", "event_time"))
 
 
+def pump_partials(raw: DataFrame) -> DataFrame:
+    """Mergeable per-event aggregates of a set of raw pump lines."""
+    parsed = (
+        parse_pump(raw)
+        .withColumn("carbs", nan_to_null("bwz_carb_input"))
+        .withColumn("bolus", nan_to_null("bolus_volume_delivered"))
+        .withColumn("basal_rate", nan_to_null("basal_rate"))
+        .withColumn("bg_input", nan_to_null("bg_input"))
+    )
+    return _partials(parsed, "event_id", PUMP_VALUES)
+
+
+def merge_pump_partials(partials: DataFrame) -> DataFrame:
+    """Clean pump events from any collection of partials."""
+    merged = _merge(partials, "event_id", PUMP_VALUES).filter(F.col("ts").isNotNull())
+    return merged.select(
+        "event_id", *PUMP_VALUES,
+        F.col("first.upload_id").alias("first_upload_id"),
+        F.col("first.uploaded_at").alias("first_uploaded_at"),
+        "copies", "last_arrival",
+    )
+
+
 def clean_pump(raw: DataFrame) -> DataFrame:
     """One row per event_id with parsed time, values as sent (NaN as null) and lineage."""
-    first = _earliest_arrival()
-    return (
-        parse_pump(raw)
-        .groupBy("event_id")
-        .agg(
-            F.max("subject_id").alias("subject_id"),
-            F.max("clinic_id").alias("clinic_id"),
-            F.max("ts").alias("ts"),
-            F.max("event_type").alias("event_type"),
-            F.max("alarm").alias("alarm"),
-            F.max(nan_to_null("bwz_carb_input")).alias("carbs"),
-            F.max(nan_to_null("bolus_volume_delivered")).alias("bolus"),
-            F.max(nan_to_null("basal_rate")).alias("basal_rate"),
-            F.max(nan_to_null("bg_input")).alias("bg_input"),
-            F.max("notes").alias("notes"),
-            first.alias("first"),
-            F.count(F.lit(1)).alias("copies"),
-        )
-        .filter(F.col("ts").isNotNull())
-        .select(
-            "event_id", "subject_id", "clinic_id", "ts", "event_type", "alarm", "carbs", "bolus",
-            "basal_rate", "bg_input", "notes",
-            F.col("first.upload_id").alias("first_upload_id"),
-            F.col("first.uploaded_at").alias("first_uploaded_at"),
-            "copies",
-        )
+    return merge_pump_partials(pump_partials(raw))
+
+
+def readings_view(clean: DataFrame) -> DataFrame:
+    """Analysis view of clean readings: adds ``day``."""
+    return clean.select(
+        "reading_id", "subject_id", "clinic_id", "ts", F.to_date("ts").alias("day"), "glucose", "sensor_serial",
     )
 
 
-def pump_events(raw: DataFrame) -> DataFrame:
-    """Analysis view of the pump log: one row per event_id with ``day``."""
-    return clean_pump(raw).select(
+def pump_view(clean: DataFrame) -> DataFrame:
+    """Analysis view of clean pump events: adds ``day``."""
+    return clean.select(
         "event_id", "subject_id", "clinic_id", "ts", F.to_date("ts").alias("day"),
         "event_type", "alarm", "carbs", "bolus", "basal_rate", "bg_input",
     )
 
 
+def pump_events(raw: DataFrame) -> DataFrame:
+    """Analysis view of the pump log: one row per event_id with ``day``."""
+    return pump_view(clean_pump(raw))
+
+
 def quarantine_bad_time(raw: DataFrame, date_col: str, time_col: str) -> DataFrame:
     """Raw lines whose device date or time does not parse, with reason ``bad_time``."""
     return (

@@ -28,17 +28,22 @@ class MealStages:
     shape: DataFrame
 
 
-def meal_stages(spark: SparkSession, source_dir: str, materialise: bool = True) -> MealStages:
-    isolated = meals.isolated_meals(meals.meal_events(load_pump(spark, source_dir)))
+def stages_from(readings: DataFrame, pump: DataFrame, materialise: bool = True) -> MealStages:
+    """Isolated meals, their window cells and the per-subject shape, from analysis views."""
+    isolated = meals.isolated_meals(meals.meal_events(pump))
     if materialise:
         isolated = cut_lineage(isolated)
-    cells = meals.window_positions(meals.event_windows(isolated, load_readings(spark, source_dir)))
+    cells = meals.window_positions(meals.event_windows(isolated, readings))
     if materialise:
         cells = cut_lineage(cells)
     shape = meals.window_shape(isolated, cells)
     return MealStages(isolated, cells, shape)
 
 
+def meal_stages(spark: SparkSession, source_dir: str, materialise: bool = True) -> MealStages:
+    return stages_from(load_readings(spark, source_dir), load_pump(spark, source_dir), materialise)
+
+
 def meal_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Meals: bolus-wizard entries with a positive carb amount, one row per event."""
     return meals.meal_events(load_pump(spark, source_dir)).select("subject_id", "event_id", "meal_ts", "carbs")
@@ -90,10 +95,14 @@ def usable_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     return impute.usable_windows(st.cells, st.shape)
 
 
+def _imputed_from(st: MealStages, along: str) -> DataFrame:
+    usable = cut_lineage(impute.usable_windows(st.cells, st.shape))
+    return impute.imputed_windows(usable, st.isolated, along)
+
+
 def _imputed(spark: SparkSession, source_dir: str, along: str) -> tuple[MealStages, DataFrame]:
     st = meal_stages(spark, source_dir)
-    usable = cut_lineage(impute.usable_windows(st.cells, st.shape))
-    return st, impute.imputed_windows(usable, st.isolated, along)
+    return st, _imputed_from(st, along)
 
 
 def imputed_windows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,10 +115,10 @@ def imputed_windows_by_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return _imputed(spark, source_dir, "time")[1]
 
 
-def meal_features_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per usable isolated meal: carbs, mean glucose, peak ratio and carb bin (lazy)."""
-    st, filled = _imputed(spark, source_dir, "meals")
-    stats = features.window_stats(filled)
+def feature_table(readings: DataFrame, pump: DataFrame) -> DataFrame:
+    """Per usable isolated meal: carbs, mean glucose, peak ratio and carb bin, from analysis views."""
+    st = stages_from(readings, pump)
+    stats = features.window_stats(_imputed_from(st, "meals"))
     return (
         stats.join(st.isolated.select("event_id", "meal_ts", "carbs"), "event_id")
         .withColumn("bin", features.bin_amounts("carbs"))
@@ -117,6 +126,11 @@ def meal_features_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def meal_features_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per usable isolated meal: carbs, mean glucose, peak ratio and carb bin."""
+    return feature_table(load_readings(spark, source_dir), load_pump(spark, source_dir))
+
+
 def meal_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the feature table, publish it as a new version and return the published rows."""
     path = sinks.publish_table(meal_features_frame(spark, source_dir), output_root(spark), "meal_features")

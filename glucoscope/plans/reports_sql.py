@@ -292,3 +292,13 @@ LEFT JOIN per ON per.clinic_id = c.clinic_id AND per.mode = m.mode"""
 REPORT_CSV_EXPORT_SQL = f"""WITH {_REPORT_CTE}
 SELECT row_number() OVER (ORDER BY subject_id, CASE WHEN mode = 'manual' THEN 0 ELSE 1 END) AS line_no, *
 FROM report"""
+
+CGM_DAILY_COUNTS_SQL = f"""
+WITH p AS (
+  SELECT subject_id, reading_id, uploaded_at, sensor_glucose,
+         {_PARSE.format(d='reading_date', t='reading_time')} AS ts
+  FROM cgm_readings)
+SELECT subject_id, CAST(ts AS DATE) AS day, count(DISTINCT reading_id) AS readings,
+       count(DISTINCT reading_id) FILTER (WHERE sensor_glucose IS NULL OR isnan(sensor_glucose)) AS null_readings,
+       min(ts) AS first_ts, max(ts) AS last_ts, max(uploaded_at) AS last_arrival
+FROM p WHERE ts IS NOT NULL GROUP BY subject_id, CAST(ts AS DATE)"""

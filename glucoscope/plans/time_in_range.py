@@ -75,11 +75,16 @@ def mean_time_in_band(spark: SparkSession, source_dir: str) -> DataFrame:
     return ranges.mean_time_in_band(covered)
 
 
+def band_report(readings: DataFrame, pump: DataFrame) -> DataFrame:
+    """The per-subject report from analysis views of readings and pump events."""
+    switches = modes.first_marker_time(pump)
+    covered = covered_band_counts(readings, switches)
+    return ranges.band_report_wide(covered, switches)
+
+
 def time_in_range_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     """The per-subject report as a lazy DataFrame (rows manual and auto, 18 columns)."""
-    switches = load_switches(spark, source_dir)
-    covered = covered_band_counts(load_readings(spark, source_dir), switches)
-    return ranges.band_report_wide(covered, switches)
+    return band_report(load_readings(spark, source_dir), load_pump(spark, source_dir))
 
 
 def time_in_range_report(spark: SparkSession, source_dir: str) -> DataFrame:
