@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from glucoscope.plans.meals_sql import MEALS_CTE, PUMP_CTE, READINGS_CTE, _PARSE
+from glucoscope.plans.meals_sql import _PARSE, MEALS_CTE, PUMP_CTE, READINGS_CTE
+
 
 _HERE = Path(__file__).resolve().parent
 TIME_IN_RANGE_REPORT_SQL = (_HERE / "time_in_range_report.sql").read_text()
