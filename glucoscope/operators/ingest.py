@@ -72,8 +72,11 @@ def reading_partials(raw: DataFrame) -> DataFrame:
 
 def merge_reading_partials(partials: DataFrame) -> DataFrame:
     """Clean readings from any collection of partials; lines that never parse are left out."""
-    merged = _merge(partials, "reading_id", READING_VALUES).filter(F.col("ts").isNotNull())
-    return merged.select(
+    return _finish_readings(_merge(partials, "reading_id", READING_VALUES))
+
+
+def _finish_readings(merged: DataFrame) -> DataFrame:
+    return merged.filter(F.col("ts").isNotNull()).select(
         "reading_id", *READING_VALUES,
         F.col("first.upload_id").alias("first_upload_id"),
         F.col("first.uploaded_at").alias("first_uploaded_at"),
@@ -89,7 +92,7 @@ def clean_readings(raw: DataFrame) -> DataFrame:
     Built from the same partial aggregates that incremental merges apply one
     export at a time, so a full rebuild and any sequence of merges agree.
     """
-    return merge_reading_partials(reading_partials(raw)).select(*READING_COLUMNS)
+    return _finish_readings(reading_partials(raw)).select(*READING_COLUMNS)
 
 
 def readings(raw: DataFrame) -> DataFrame:
@@ -119,8 +122,11 @@ def pump_partials(raw: DataFrame) -> DataFrame:
 
 def merge_pump_partials(partials: DataFrame) -> DataFrame:
     """Clean pump events from any collection of partials."""
-    merged = _merge(partials, "event_id", PUMP_VALUES).filter(F.col("ts").isNotNull())
-    return merged.select(
+    return _finish_pump(_merge(partials, "event_id", PUMP_VALUES))
+
+
+def _finish_pump(merged: DataFrame) -> DataFrame:
+    return merged.filter(F.col("ts").isNotNull()).select(
         "event_id", *PUMP_VALUES,
         F.col("first.upload_id").alias("first_upload_id"),
         F.col("first.uploaded_at").alias("first_uploaded_at"),
@@ -130,7 +136,7 @@ def merge_pump_partials(partials: DataFrame) -> DataFrame:
 
 def clean_pump(raw: DataFrame) -> DataFrame:
     """One row per event_id with parsed time, values as sent (NaN as null) and lineage."""
-    return merge_pump_partials(pump_partials(raw))
+    return _finish_pump(pump_partials(raw))
 
 
 def readings_view(clean: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ REPORT_SCHEMA = T.StructType(
 def _publish_clean(spark: SparkSession, clean: DataFrame, quarantine: DataFrame, table: str,
                    columns: list[str]) -> DataFrame:
     root = output_root(spark)
-    path = sinks.publish_table(clean.withColumn("day", F.to_date("ts")), root, table, partition_by=["day"])
+    path = sinks.publish_table(
+        clean.withColumn("day", F.to_date("ts")), root, table, partition_by=["day"], cluster_by=["subject_id"]
+    )
     sinks.publish_table(quarantine, root, f"{table}_quarantine")
     return sinks.read_published(spark, path).select(*columns)
 

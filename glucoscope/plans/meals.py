@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucoscope.operators import features, impute, meals
-from glucoscope.plans.time_in_range import load_pump, load_readings
+from glucoscope.plans.time_in_range import load_meal_lines, load_pump, load_readings
 from glucoscope.runtime import cut_lineage, output_root
 from glucoscope.sources import sinks
 
@@ -41,12 +41,12 @@ def stages_from(readings: DataFrame, pump: DataFrame, materialise: bool = True)
 
 
 def meal_stages(spark: SparkSession, source_dir: str, materialise: bool = True) -> MealStages:
-    return stages_from(load_readings(spark, source_dir), load_pump(spark, source_dir), materialise)
+    return stages_from(load_readings(spark, source_dir), load_meal_lines(spark, source_dir), materialise)
 
 
 def meal_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Meals: bolus-wizard entries with a positive carb amount, one row per event."""
-    return meals.meal_events(load_pump(spark, source_dir)).select("subject_id", "event_id", "meal_ts", "carbs")
+    return meals.meal_events(load_meal_lines(spark, source_dir)).select("subject_id", "event_id", "meal_ts", "carbs")
 
 
 def event_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,19 +56,19 @@ def event_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def meal_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per meal: seconds since the previous meal and until the next one of the subject."""
-    gaps = meals.event_gaps(meals.meal_events(load_pump(spark, source_dir)))
+    gaps = meals.event_gaps(meals.meal_events(load_meal_lines(spark, source_dir)))
     return gaps.select("subject_id", "event_id", "meal_ts", "gap_prev_seconds", "gap_next_seconds")
 
 
 def isolated_meals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Meals not followed by another meal within two hours."""
-    iso = meals.isolated_meals(meals.meal_events(load_pump(spark, source_dir)))
+    iso = meals.isolated_meals(meals.meal_events(load_meal_lines(spark, source_dir)))
     return iso.select("subject_id", "event_id", "meal_ts", "carbs")
 
 
 def carb_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per subject: smallest and largest carbs of the isolated meals."""
-    iso = meals.isolated_meals(meals.meal_events(load_pump(spark, source_dir)))
+    iso = meals.isolated_meals(meals.meal_events(load_meal_lines(spark, source_dir)))
     return features.meal_amount_range(iso)
 
 
@@ -128,7 +128,7 @@ def feature_table(readings: DataFrame, pump: DataFrame) -> DataFrame:
 
 def meal_features_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per usable isolated meal: carbs, mean glucose, peak ratio and carb bin."""
-    return feature_table(load_readings(spark, source_dir), load_pump(spark, source_dir))
+    return feature_table(load_readings(spark, source_dir), load_meal_lines(spark, source_dir))
 
 
 def meal_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,5 +145,5 @@ def feature_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def postprandial_response(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per isolated meal: glucose before eating, the peak within two hours and time to reach it."""
-    iso = meals.isolated_meals(meals.meal_events(load_pump(spark, source_dir)))
+    iso = meals.isolated_meals(meals.meal_events(load_meal_lines(spark, source_dir)))
     return meals.postprandial_response(iso, load_readings(spark, source_dir))

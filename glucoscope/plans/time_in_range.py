@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glucoscope.config import AUTO_MODE_MARKER
 from glucoscope.operators import ingest, modes, patients, quality, ranges
 from glucoscope.runtime import output_root
 from glucoscope.sources import sinks
@@ -28,7 +29,19 @@ def load_pump(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_switches(spark: SparkSession, source_dir: str) -> DataFrame:
-    return modes.first_marker_time(load_pump(spark, source_dir))
+    """Switch times from the marker lines only.
+
+    Copies of an event agree on the alarm text, so filtering raw lines on the
+    exact marker before deduplication gives the same events, and the filter
+    is pushed into the Parquet scan.
+    """
+    raw = read_pump_raw(spark, source_dir).filter(F.col("alarm") == F.lit(AUTO_MODE_MARKER))
+    return modes.first_marker_time(ingest.parse_pump(raw).filter(F.col("ts").isNotNull()))
+
+
+def load_meal_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pump view of the lines with a positive carb entry, deduplicated (copies agree on carbs)."""
+    return ingest.pump_events(read_pump_raw(spark, source_dir).filter(F.col("bwz_carb_input") > 0))
 
 
 def covered_band_counts(readings: DataFrame, switches: DataFrame) -> DataFrame:
@@ -84,7 +97,8 @@ def band_report(readings: DataFrame, pump: DataFrame) -> DataFrame:
 
 def time_in_range_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     """The per-subject report as a lazy DataFrame (rows manual and auto, 18 columns)."""
-    return band_report(load_readings(spark, source_dir), load_pump(spark, source_dir))
+    switches = load_switches(spark, source_dir)
+    return ranges.band_report_wide(covered_band_counts(load_readings(spark, source_dir), switches), switches)
 
 
 def time_in_range_report(spark: SparkSession, source_dir: str) -> DataFrame:
