@@ -11,7 +11,7 @@ Order matters and follows the classic meal-response analysis, per subject:
 4. A remaining null takes the next non-null value of the same meal.
 
 Step 3 runs per (subject, position) across meals; it uses the bucketed carry of
-``sequence.carry_last`` so that no task holds all of a subject's meals.
+``sequence.carry_both`` so that no task holds all of a subject's meals.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from glucoscope.config import SPARSITY_FRACTION
 from glucoscope.functions.timeparse import seconds_between
-from glucoscope.operators.sequence import carry_last, ordered_rank
+from glucoscope.operators.sequence import carry_both, ordered_rank
 
 
 def usable_windows(cells: DataFrame, shape: DataFrame, min_frac: float = SPARSITY_FRACTION) -> DataFrame:
@@ -56,9 +56,11 @@ def dense_grid(usable: DataFrame, meals: DataFrame) -> DataFrame:
     kept_meals = usable.select("subject_id", "event_id").distinct().join(
         meals.select("event_id", "meal_ts", "meal_day"), "event_id"
     )
+    # The rank of a kept meal among its subject's kept meals, by time.
+    kept_meals = ordered_rank(kept_meals, ["subject_id"], "meal_day", ["meal_ts", "event_id"], "meal_rank")
     positions = usable.groupBy("subject_id").agg(F.array_sort(F.collect_set("pos")).alias("_positions"))
     grid = kept_meals.join(positions, "subject_id").select(
-        "subject_id", "event_id", "meal_ts", "meal_day", F.explode("_positions").alias("pos")
+        "subject_id", "event_id", "meal_ts", "meal_day", "meal_rank", F.explode("_positions").alias("pos")
     )
     return grid.join(usable.select("event_id", "pos", "glucose"), ["event_id", "pos"], "left")
 
@@ -73,12 +75,10 @@ def interpolate_across_meals(grid: DataFrame, along: str = "meals") -> DataFrame
         epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
         ranked = grid.withColumn("_x", seconds_between(epoch, "meal_ts").cast("double"))
     else:
-        ranked = ordered_rank(grid, ["subject_id", "pos"], "meal_day", ["meal_ts", "event_id"], "_r")
-        ranked = ranked.withColumn("_x", F.col("_r").cast("double")).drop("_r")
+        ranked = grid.withColumn("_x", F.col("meal_rank").cast("double"))
     known = F.when(F.col("glucose").isNotNull(), F.struct(F.col("_x").alias("x"), F.col("glucose").alias("v")))
     keys, order = ["subject_id", "pos"], ["meal_ts", "event_id"]
-    with_prev = carry_last(ranked, keys, "meal_day", order, known, "_prev", strict=False)
-    with_both = carry_last(with_prev, keys, "meal_day", order, known, "_next", strict=False, backward=True)
+    with_both = carry_both(ranked, keys, "meal_day", order, known, "_prev", "_next")
     pv, px, nv, nx = F.col("_prev.v"), F.col("_prev.x"), F.col("_next.v"), F.col("_next.x")
     between = pv + (nv - pv) * F.try_divide(F.col("_x") - px, nx - px)
     filled = F.coalesce(

@@ -138,8 +138,8 @@ def meal_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clustering input: published meal features with both features present."""
-    feats = meal_features(spark, source_dir)
+    """Clustering input: meal features with both features present (materialised by the caller)."""
+    feats = meal_features_frame(spark, source_dir)
     return feats.filter(F.col("carbs").isNotNull() & F.col("mean_glucose").isNotNull())
 
 
