@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glucoscope.operators import features, impute, meals
-from glucoscope.plans.time_in_range import load_meal_lines, load_pump, load_readings
+from glucoscope.operators import features, impute, meals, modes
+from glucoscope.plans.time_in_range import load_meal_lines, load_pump, load_readings, load_switches
 from glucoscope.runtime import cut_lineage, output_root
 from glucoscope.sources import sinks
 
@@ -147,3 +147,29 @@ def postprandial_response(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per isolated meal: glucose before eating, the peak within two hours and time to reach it."""
     iso = meals.isolated_meals(meals.meal_events(load_meal_lines(spark, source_dir)))
     return meals.postprandial_response(iso, load_readings(spark, source_dir))
+
+
+def meal_response_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per subject and pump mode: usable meals and their mean features and post-meal rise.
+
+    A meal is automatic-mode from the subject's first automatic-mode marker on;
+    subjects without a marker are left out, as in the time-in-range report.
+    The rise (peak within two hours minus the last reading before eating)
+    comes from ``postprandial_response`` for the same meals.
+    """
+    readings = load_readings(spark, source_dir)
+    pump = load_meal_lines(spark, source_dir)
+    feats = feature_table(readings, pump)
+    rise = meals.postprandial_response(meals.isolated_meals(meals.meal_events(pump)), readings)
+    split = modes.split_by_mode(feats.withColumnRenamed("meal_ts", "ts"), load_switches(spark, source_dir))
+    return (
+        split.join(rise.select("event_id", "rise"), "event_id", "left")
+        .groupBy("subject_id", "mode")
+        .agg(
+            F.count(F.lit(1)).alias("meals"),
+            F.avg("carbs").alias("mean_carbs"),
+            F.avg("mean_glucose").alias("mean_glucose"),
+            F.avg("peak_ratio").alias("mean_peak_ratio"),
+            F.avg("rise").alias("mean_rise"),
+        )
+    )
