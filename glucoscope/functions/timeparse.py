@@ -19,17 +19,27 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _field(text: Column, sep: str, index: int) -> Column:
+    """The ``index``-th (0, 1 or 2) of three ``sep``-separated fields, as an int."""
+    if index == 0:
+        part = F.substring_index(text, sep, 1)
+    elif index == 1:
+        part = F.substring_index(F.substring_index(text, sep, 2), sep, -1)
+    else:
+        part = F.substring_index(text, sep, -1)
+    return part.cast("int")
+
+
 def device_timestamp(date_col: str | Column, time_col: str | Column) -> Column:
-    """``timestamp_ntz`` from month/day/yyyy and H:m:s text; null when either does not parse."""
+    """``timestamp_ntz`` from month/day/yyyy and H:m:s text; null when either does not parse.
+
+    The patterns guarantee three digit fields on each side, so the fields are
+    cut with ``substring_index``, which is cheaper per row than a regex split.
+    """
     d, t = _col(date_col), _col(time_col)
-    dp, tp = F.split(d, "/"), F.split(t, ":")
     parsed = F.try_make_timestamp_ntz(
-        dp.getItem(2).cast("int"),
-        dp.getItem(0).cast("int"),
-        dp.getItem(1).cast("int"),
-        tp.getItem(0).cast("int"),
-        tp.getItem(1).cast("int"),
-        tp.getItem(2).cast("int"),
+        _field(d, "/", 2), _field(d, "/", 0), _field(d, "/", 1),
+        _field(t, ":", 0), _field(t, ":", 1), _field(t, ":", 2),
     )
     return F.when(d.rlike(DATE_PATTERN) & t.rlike(TIME_PATTERN), parsed)
 

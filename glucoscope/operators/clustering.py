@@ -32,16 +32,31 @@ MAX_COMPONENT_ROUNDS = 200
 # --------------------------------------------------------------------- K-means
 
 
+def _double(v: float) -> str:
+    """A SQL double literal that parses back to exactly ``v``."""
+    return f"{float(v)!r}D"
+
+
+def _quote(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def _nearest_sql(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
+    """SQL for struct(d2, c) of the nearest centre; equal distances go to the lower cluster."""
+    cands = []
+    for j, ctr in enumerate(centres):
+        d2 = " + ".join(f"pow({_quote(c)} - {_double(v)}, 2)" for c, v in zip(cols, ctr))
+        cands.append(f"named_struct('d2', {d2}, 'c', {j})")
+    return f"array_min(array({', '.join(cands)}))"
+
+
 def _nearest(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    """struct(d2, c) of the nearest centre; equal distances go to the lower cluster."""
-    cands = [
-        F.struct(
-            sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, ctr)).alias("d2"),
-            F.lit(j).alias("c"),
-        )
-        for j, ctr in enumerate(centres)
-    ]
-    return F.array_min(F.array(*cands))
+    """struct(d2, c) of the nearest centre, as one parsed expression.
+
+    The centres change every round; one SQL expression per round keeps the
+    driver-side cost of building it independent of k and of the dimension.
+    """
+    return F.expr(_nearest_sql(cols, centres))
 
 
 def lloyd(
@@ -51,38 +66,48 @@ def lloyd(
 
     Returns (centres that made the final assignment, final centres, rounds). The
     final centres are the means of the final assignment; an empty cluster
-    keeps its previous centre. ``points`` should be materialised by the caller.
+    keeps its previous centre. ``points`` should be materialised by the caller
+    (a checkpoint, so a lost cached block is rebuilt from it, not from the
+    whole lineage); the rounds read an in-memory copy that is dropped at the end.
     """
     centres = [tuple(float(v) for v in c) for c in init]
     prev: list[tuple[float, ...]] | None = None
     rounds = 0
-    while True:
-        rounds += 1
-        cur = _nearest(cols, centres).getField("c")
-        changed = (_nearest(cols, prev).getField("c") != cur).cast("long") if prev else F.lit(1).cast("long")
-        rows = (
-            points.select(cur.alias("_c"), changed.alias("_chg"), *cols)
-            .groupBy("_c")
-            .agg(F.count(F.lit(1)).alias("_n"), F.sum("_chg").alias("_chg"), *[F.avg(c).alias(c) for c in cols])
-            .collect()
-        )
-        means = {r["_c"]: tuple(float(r[c]) for c in cols) for r in rows}
-        new_centres = [means.get(j, centres[j]) for j in range(len(centres))]
-        n_changed = sum(r["_chg"] for r in rows)
-        if (prev is not None and n_changed == 0) or rounds >= max_rounds:
-            return centres, new_centres, rounds
-        prev, centres = centres, new_centres
+    cached = points.select(*cols).persist()
+    try:
+        while True:
+            rounds += 1
+            cur = _nearest(cols, centres).getField("c")
+            changed = (_nearest(cols, prev).getField("c") != cur).cast("long") if prev else F.lit(1).cast("long")
+            rows = (
+                cached.select(cur.alias("_c"), changed.alias("_chg"), *cols)
+                .groupBy("_c")
+                .agg(F.count(F.lit(1)).alias("_n"), F.sum("_chg").alias("_chg"),
+                     *[F.avg(c).alias(c) for c in cols])
+                .collect()
+            )
+            means = {r["_c"]: tuple(float(r[c]) for c in cols) for r in rows}
+            new_centres = [means.get(j, centres[j]) for j in range(len(centres))]
+            n_changed = sum(r["_chg"] for r in rows)
+            if (prev is not None and n_changed == 0) or rounds >= max_rounds:
+                return centres, new_centres, rounds
+            prev, centres = centres, new_centres
+    finally:
+        cached.unpersist()
 
 
 def kmeans_assign(
     points: DataFrame, cols: Sequence[str], assign_centres, final_centres
 ) -> DataFrame:
     """``cluster`` by ``assign_centres`` and ``dist2`` to that cluster's final centre."""
-    table = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in final_centres])
-    cluster = _nearest(cols, assign_centres).getField("c")
-    centre = F.element_at(table, cluster + 1)
-    dist2 = sum((F.col(c) - F.element_at(centre, i + 1)) ** 2 for i, c in enumerate(cols))
-    return points.withColumn("cluster", cluster.cast("int")).withColumn("dist2", dist2)
+    table = "array(" + ", ".join(
+        "array(" + ", ".join(_double(v) for v in c) + ")" for c in final_centres
+    ) + ")"
+    cluster = f"({_nearest_sql(cols, assign_centres)}).c"
+    dist2 = " + ".join(
+        f"pow({_quote(c)} - element_at(element_at({table}, cluster + 1), {i + 1}), 2)" for i, c in enumerate(cols)
+    )
+    return points.withColumn("cluster", F.expr(cluster).cast("int")).withColumn("dist2", F.expr(dist2))
 
 
 def lowest_id_centres(points: DataFrame, id_col: str, cols: Sequence[str], k: int) -> list[tuple[float, ...]]:
@@ -92,8 +117,12 @@ def lowest_id_centres(points: DataFrame, id_col: str, cols: Sequence[str], k: in
 
 
 def mllib_centres(points: DataFrame, cols: Sequence[str], k: int, seed: int = 0,
-                  max_iter: int = 20) -> list[tuple[float, ...]]:
-    """Centres of MLlib's k-means|| fit; k = 1 is the mean."""
+                  max_iter: int = 100) -> list[tuple[float, ...]]:
+    """Centres of MLlib's k-means|| fit, iterated until no centre moves; k = 1 is the mean.
+
+    MLlib runs its rounds inside the JVM, so letting it reach its own fixed
+    point (tolerance 0) leaves only a round or two of exact Lloyd polish.
+    """
     if k == 1:
         row = points.agg(*[F.avg(c).alias(c) for c in cols]).first()
         return [tuple(float(row[c]) for c in cols)]
@@ -101,7 +130,7 @@ def mllib_centres(points: DataFrame, cols: Sequence[str], k: int, seed: int = 0,
     from pyspark.ml.feature import VectorAssembler
 
     vec = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(points.select(*cols))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features").fit(vec)
     return [tuple(float(v) for v in c) for c in model.clusterCenters()]
 
 
