@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from glucoscope.config import SPARSITY_FRACTION
 from glucoscope.functions.timeparse import seconds_between
 from glucoscope.operators.sequence import carry_both, ordered_rank
+from glucoscope.runtime import cut_lineage
 
 
 def usable_windows(cells: DataFrame, shape: DataFrame, min_frac: float = SPARSITY_FRACTION) -> DataFrame:
@@ -99,7 +100,12 @@ def backfill_within_meal(grid: DataFrame) -> DataFrame:
 
 
 def imputed_windows(usable: DataFrame, meals: DataFrame, along: str = "meals") -> DataFrame:
-    """Dense, filled cells: one row per kept meal and kept position."""
-    grid = dense_grid(usable, meals)
+    """Dense, filled cells: one row per kept meal and kept position.
+
+    The grid is written once: the carry across meals reads it twice (in-day
+    windows and the per-day edge summary), which would otherwise rebuild the
+    ranks, joins and explode of ``dense_grid`` for each branch.
+    """
+    grid = cut_lineage(dense_grid(usable, meals))
     filled = backfill_within_meal(interpolate_across_meals(grid, along))
     return filled.select("subject_id", "event_id", "pos", "glucose")

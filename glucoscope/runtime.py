@@ -1,7 +1,7 @@
 """Where jobs put intermediate and output tables.
 
-Jobs cut long lineages (iterative clustering, merges) by checkpointing, and
-publish their results as versioned tables. Both live under the shared folder
+Jobs cut long lineages (iterative clustering, merges) by writing intermediate
+tables, and publish their results as versioned tables. Both live under the shared folder
 that the cluster names in ``spark.checkpoint.dir``. A job only sets that
 folder itself when it is unset and Spark runs in local mode, as in tests; on a
 cluster it refuses to fall back to a machine-local folder.
@@ -46,9 +46,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it with a short plan.
-
-    A reliable checkpoint survives executor loss, unlike a local checkpoint.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    The result has a short plan, and its files survive the loss of any
+    executor. Writing a table costs one pass over the input, where an eager
+    RDD checkpoint computes its last stage twice (once to count, once to
+    save); reading it back is columnar, so later steps prune columns and
+    push filters, and adaptive execution sees the real size. The schema is
+    passed on read so an empty result stays readable. The folder is new for
+    every call and is left in place, like checkpoint files.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -28,3 +28,20 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(reports.daily_glucose_stats(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "isig_value" not in scan and "upload_id" not in scan
+
+
+def test_dynamics_joins_are_equi_joins_on_time_buckets(spark, sf001):
+    from glucoscope.plans import dynamics
+    for df in (dynamics.insulin_on_board(spark, sf001), dynamics.glucose_variability_indices(spark, sf001)):
+        plan = _plan(df)
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in plan
+        assert "_bucket" in plan
+
+
+def test_bolus_filter_reaches_the_scan(spark, sf001):
+    from glucoscope.plans import dynamics
+    plan = _plan(dynamics.load_boluses(spark, sf001))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "GreaterThan(bolus_volume_delivered,0.0)" in scan
+    assert "notes" not in scan
