@@ -159,31 +159,27 @@ def _neighbour_offsets(d: int, include_self: bool) -> list[tuple[int, ...]]:
     return out
 
 
-def candidate_pairs(
-    points: DataFrame, id_col: str, cols: Sequence[str], eps: float,
-    groups: Sequence[str] = (), include_same_cell: bool = True,
+def _cell_pairs(
+    left: DataFrame, right: DataFrame, cols: Sequence[str], eps: float, n_groups: int, include_same_cell: bool,
 ) -> DataFrame:
-    """Ordered pairs (a, b) within ``eps`` (inclusive), found through nearby grid cells.
+    """Pairs (a, b) within ``eps`` between two point sets that carry ``_pid``, ``_cell`` and ``cols``.
 
-    Columns: a, b, a_cell, b_cell, dist2. With ``include_same_cell`` false, pairs
-    inside one cell (always neighbours) are skipped. Pairs never cross groups.
+    Each left point is copied to the cells that can hold its neighbours and
+    equi-joined on the cell key; adaptive execution splits a hot cell key
+    over several tasks. Columns: a, b, a_cell, b_cell, dist2.
     """
-    d = len(cols)
-    side = eps / math.sqrt(d)
-    base = points.select(F.col(id_col).alias("_id"), *cols, _cell(cols, side, groups).alias("_cell"))
-    ng = len(groups)
-    offsets = _neighbour_offsets(d, include_same_cell)
+    offsets = _neighbour_offsets(len(cols), include_same_cell)
     shifted = F.array(*[
-        F.array(*[F.col("_cell")[i] for i in range(ng)],
-                *[F.col("_cell")[ng + i] + F.lit(o) for i, o in enumerate(off)])
+        F.array(*[F.col("_cell")[i] for i in range(n_groups)],
+                *[F.col("_cell")[n_groups + i] + F.lit(o) for i, o in enumerate(off)])
         for off in offsets
     ])
-    a = base.select(
-        F.col("_id").alias("a"), F.col("_cell").alias("a_cell"),
+    a = left.select(
+        F.col("_pid").alias("a"), F.col("_cell").alias("a_cell"),
         *[F.col(c).alias(f"_a_{c}") for c in cols], F.explode(shifted).alias("_key"),
     )
-    b = base.select(
-        F.col("_id").alias("b"), F.col("_cell").alias("b_cell"),
+    b = right.select(
+        F.col("_pid").alias("b"), F.col("_cell").alias("b_cell"),
         *[F.col(c).alias(f"_b_{c}") for c in cols], F.col("_cell").alias("_key"),
     )
     dist2 = sum((F.col(f"_a_{c}") - F.col(f"_b_{c}")) ** 2 for c in cols)
@@ -195,6 +191,20 @@ def candidate_pairs(
     )
 
 
+def candidate_pairs(
+    points: DataFrame, id_col: str, cols: Sequence[str], eps: float,
+    groups: Sequence[str] = (), include_same_cell: bool = True,
+) -> DataFrame:
+    """Ordered pairs (a, b) within ``eps`` (inclusive), found through nearby grid cells.
+
+    Columns: a, b, a_cell, b_cell, dist2. With ``include_same_cell`` false, pairs
+    inside one cell (always neighbours) are skipped. Pairs never cross groups.
+    """
+    side = eps / math.sqrt(len(cols))
+    base = points.select(F.col(id_col).alias("_pid"), *cols, _cell(cols, side, groups).alias("_cell"))
+    return _cell_pairs(base, base, cols, eps, len(groups), include_same_cell)
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
     """``(node, label)``: each node labelled with the smallest node of its component.
 
@@ -239,52 +249,59 @@ def dbscan(
     in order of their smallest core id; a border point joins the
     lowest-numbered cluster among its core neighbours; the rest is noise (-1).
     With ``groups``, each group is clustered on its own.
+
+    Neighbour pairs are never stored. Same-cell neighbours are counted from
+    cell sizes; pairs across cells are produced by the cell-keyed join and
+    aggregated at once (partial aggregation before the shuffle) for each use:
+    neighbour counts over all points, then core-to-core cell links and
+    border-to-core links, whose joins only probe the core points.
     """
     d = len(cols)
     side = eps / math.sqrt(d)
-    pts = points.select(F.col(id_col).alias("_id"), *groups, *cols).withColumn("_cell", _cell(cols, side, groups))
-    pts = cut_lineage(pts)
-    cross = cut_lineage(candidate_pairs(
-        pts.withColumnRenamed("_id", "_pid"), "_pid", cols, eps, groups, include_same_cell=False
-    ))
+    ng = len(groups)
+    pts = cut_lineage(
+        points.select(F.col(id_col).alias("_pid"), *groups, *cols).withColumn("_cell", _cell(cols, side, groups))
+    )
     cell_sizes = pts.groupBy("_cell").agg(F.count(F.lit(1)).alias("_cell_n"))
-    cross_n = cross.groupBy(F.col("a").alias("_id")).agg(F.count(F.lit(1)).alias("_cross_n"))
-    nb = (
+    cross_n = _cell_pairs(pts, pts, cols, eps, ng, False).groupBy(F.col("a").alias("_pid")).agg(
+        F.count(F.lit(1)).alias("_cross_n")
+    )
+    nb = cut_lineage(
         pts.join(cell_sizes, "_cell")
-        .join(cross_n, "_id", "left")
+        .join(cross_n, "_pid", "left")
         .withColumn("neighbours", F.col("_cell_n") + F.coalesce(F.col("_cross_n"), F.lit(0)))
         .withColumn("_core", F.col("neighbours") >= F.lit(min_samples))
-        .select("_id", *groups, "_cell", "neighbours", "_core")
+        .select("_pid", *groups, *cols, "_cell", "neighbours", "_core")
     )
-    nb = cut_lineage(nb)
-    cores = nb.filter("_core").select("_id", "_cell")
-    core_ids = cores.select(F.col("_id").alias("_cid"))
-    core_pairs = (
-        cross.join(core_ids.withColumnRenamed("_cid", "a"), "a", "left_semi")
-        .join(core_ids.withColumnRenamed("_cid", "b"), "b", "left_semi")
+    cores = nb.filter("_core").select("_pid", "_cell", *cols)
+    non_cores = nb.filter(~F.col("_core")).select("_pid", "_cell", *cols)
+    edges = (
+        _cell_pairs(cores, cores, cols, eps, ng, False)
+        .select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst"))
+        .distinct()
     )
-    edges = core_pairs.select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst")).distinct()
     comps = connected_components(cores.select(F.col("_cell").alias("node")).distinct(), edges)
     first_core = (
         cores.join(comps.withColumnRenamed("node", "_cell"), "_cell")
-        .groupBy("label").agg(F.min("_id").alias("_first"))
+        .groupBy("label").agg(F.min("_pid").alias("_first"))
     )
     numbered = global_index(first_core, ["_first"], "cluster")
-    cell_cluster = comps.join(numbered, "label").select(F.col("node").alias("_cell"), F.col("cluster").cast("int"))
+    cell_cluster = cut_lineage(
+        comps.join(numbered, "label").select(F.col("node").alias("_cell"), F.col("cluster").cast("int"))
+    )
     # Border candidates: a core in the same cell, or a core neighbour in another cell.
-    via_cell = nb.filter(~F.col("_core")).join(cell_cluster, "_cell").select("_id", "cluster")
+    via_cell = non_cores.join(cell_cluster, "_cell").select("_pid", "cluster")
     via_pair = (
-        cross.join(nb.filter(~F.col("_core")).select(F.col("_id").alias("a")), "a", "left_semi")
-        .join(core_ids.withColumnRenamed("_cid", "b"), "b", "left_semi")
+        _cell_pairs(non_cores, cores, cols, eps, ng, False)
         .join(cell_cluster.withColumnRenamed("_cell", "b_cell"), "b_cell")
-        .select(F.col("a").alias("_id"), "cluster")
+        .select(F.col("a").alias("_pid"), "cluster")
     )
-    border = via_cell.union(via_pair).groupBy("_id").agg(F.min("cluster").alias("_border"))
-    labelled = (
+    border = via_cell.union(via_pair).groupBy("_pid").agg(F.min("cluster").alias("_border"))
+    return (
         nb.join(cell_cluster.withColumnRenamed("cluster", "_core_cluster"), "_cell", "left")
-        .join(border, "_id", "left")
+        .join(border, "_pid", "left")
         .select(
-            F.col("_id").alias(id_col), *groups,
+            F.col("_pid").alias(id_col), *groups,
             F.when(F.col("_core"), F.col("_core_cluster"))
             .otherwise(F.coalesce(F.col("_border"), F.lit(-1))).cast("int").alias("cluster"),
             F.when(F.col("_core"), F.lit("core"))
@@ -293,4 +310,3 @@ def dbscan(
             F.col("neighbours").cast("long"),
         )
     )
-    return labelled

@@ -11,10 +11,12 @@ from glucoscope.functions.labels import normalise_diabetes_type, normalise_sex,
 def patient_directory(patients: DataFrame, clinics: DataFrame) -> DataFrame:
     """One row per patient with the trimmed clinic name, country and normalised labels.
 
-    The clinic table is a fixed list of sites (one row each), so it is broadcast.
+    The clinic table is a short list of sites; Spark broadcasts it when its
+    measured size is under the broadcast threshold and shuffles otherwise, so
+    no unchecked broadcast hint is given.
     """
     sites = clinics.select("clinic_id", F.trim("clinic_name").alias("clinic_name"), "country")
-    return patients.join(F.broadcast(sites), "clinic_id", "left").select(
+    return patients.join(sites, "clinic_id", "left").select(
         "subject_id", "clinic_id", "clinic_name", "country",
         normalise_sex("sex").alias("sex"),
         normalise_diabetes_type("diabetes_type").alias("diabetes_type"),
