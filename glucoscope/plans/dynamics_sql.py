@@ -7,7 +7,7 @@ from the definitions rather than from the Spark plans.
 from __future__ import annotations
 
 from glucoscope.plans.meals_sql import MEAL_FEATURES_SQL, PUMP_CTE, READINGS_CTE
-from glucoscope.plans.reports_sql import POSTPRANDIAL_RESPONSE_SQL
+from glucoscope.plans.reports_sql import HYPO_EPISODES_SQL, POSTPRANDIAL_RESPONSE_SQL
 
 _DAY = "PARTITION BY subject_id, day ORDER BY ts, reading_id"
 
@@ -57,3 +57,22 @@ SELECT f.subject_id, CASE WHEN f.meal_ts >= sw.switch_ts THEN 'auto' ELSE 'manua
        avg(f.peak_ratio) AS mean_peak_ratio, avg(p.rise) AS mean_rise
 FROM f JOIN sw USING (subject_id) LEFT JOIN p USING (event_id)
 GROUP BY 1, 2"""
+
+NOCTURNAL_HYPO_REPORT_SQL = f"""WITH ep AS ({HYPO_EPISODES_SQL.replace("< 54", "< 70")}),
+{PUMP_CTE},
+{READINGS_CTE},
+sw AS (SELECT subject_id, min(ts) AS switch_ts FROM pump
+       WHERE alarm = 'AUTO MODE ACTIVE PLGM OFF' GROUP BY subject_id),
+nights AS (
+  SELECT r.subject_id, CASE WHEN r.ts >= sw.switch_ts THEN 'auto' ELSE 'manual' END AS mode,
+         count(DISTINCT CAST(r.ts AS DATE)) AS nights
+  FROM readings r JOIN sw USING (subject_id)
+  WHERE r.glucose IS NOT NULL AND hour(r.ts) < 6 GROUP BY 1, 2),
+lows AS (
+  SELECT e.subject_id, CASE WHEN e.start_ts >= sw.switch_ts THEN 'auto' ELSE 'manual' END AS mode,
+         count(DISTINCT CAST(e.start_ts AS DATE)) AS nights_with_episode, count(*) AS episodes,
+         avg(epoch(e.end_ts) - epoch(e.start_ts)) / 60.0 AS mean_minutes, min(e.nadir) AS lowest_nadir
+  FROM ep e JOIN sw USING (subject_id) WHERE hour(e.start_ts) < 6 GROUP BY 1, 2)
+SELECT n.subject_id, n.mode, n.nights, coalesce(x.nights_with_episode, 0) AS nights_with_episode,
+       coalesce(x.episodes, 0) AS episodes, x.mean_minutes, x.lowest_nadir
+FROM nights n LEFT JOIN lows x USING (subject_id, mode)"""

@@ -145,3 +145,75 @@ def test_insulin_on_board_matches_plain_python(spark):
             assert math.isclose(got[rid].last_bolus_minutes, min(e for _, e in active) / 60)
         else:
             assert got[rid].last_bolus_minutes is None
+
+
+def _write_exports(folder, readings, events):
+    """Made-up raw export tables (schema of the device exports) as Parquet files in ``folder``."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    arrived = dt.datetime(2024, 2, 1)
+    cgm = pa.table({
+        "reading_id": pa.array([r[0] for r in readings], pa.int64()),
+        "subject_id": pa.array([r[1] for r in readings], pa.int64()),
+        "clinic_id": pa.array([1] * len(readings), pa.int64()),
+        "upload_id": pa.array([10 + r[1] for r in readings], pa.int64()),
+        "reading_date": [f"{r[2].month}/{r[2].day}/{r[2].year}" for r in readings],
+        "reading_time": [f"{r[2].hour}:{r[2].minute:02d}:{r[2].second:02d}" for r in readings],
+        "sensor_glucose": pa.array([r[3] for r in readings], pa.float64()),
+        "isig_value": pa.array([None] * len(readings), pa.float64()),
+        "sensor_serial": ["S1"] * len(readings),
+        "uploaded_at": pa.array([arrived] * len(readings), pa.timestamp("us")),
+    })
+    pump = pa.table({
+        "event_id": pa.array([e[0] for e in events], pa.int64()),
+        "subject_id": pa.array([e[1] for e in events], pa.int64()),
+        "clinic_id": pa.array([1] * len(events), pa.int64()),
+        "upload_id": pa.array([10 + e[1] for e in events], pa.int64()),
+        "event_date": [f"{e[2].month}/{e[2].day}/{e[2].year}" for e in events],
+        "event_time": [f"{e[2].hour}:{e[2].minute:02d}:{e[2].second:02d}" for e in events],
+        "event_type": ["ALARM"] * len(events),
+        "alarm": [e[3] for e in events],
+        "bwz_carb_input": pa.array([None] * len(events), pa.float64()),
+        "bolus_volume_delivered": pa.array([None] * len(events), pa.float64()),
+        "basal_rate": pa.array([None] * len(events), pa.float64()),
+        "bg_input": pa.array([None] * len(events), pa.float64()),
+        "notes": pa.array([None] * len(events), pa.string()),
+        "uploaded_at": pa.array([arrived] * len(events), pa.timestamp("us")),
+    })
+    pq.write_table(cgm, f"{folder}/cgm_readings.parquet")
+    pq.write_table(pump, f"{folder}/pump_events.parquet")
+
+
+def test_nocturnal_hypo_report_on_made_up_exports(spark, tmp_path):
+    # Made-up device exports: subject 1 switches to automatic mode on Jan 3 at noon.
+    start = dt.datetime(2024, 1, 1)
+    lows = {}
+    for t0, minutes, value in [
+        (dt.datetime(2024, 1, 2, 1, 0), 30, 60.0),    # manual, nocturnal, 30 minutes
+        (dt.datetime(2024, 1, 2, 3, 0), 10, 65.0),    # too short
+        (dt.datetime(2024, 1, 4, 2, 0), 20, 55.0),    # automatic, nocturnal, 20 minutes
+        (dt.datetime(2024, 1, 4, 14, 0), 30, 50.0),   # daytime
+    ]:
+        for k in range(minutes // 5 + 1):
+            lows[t0 + dt.timedelta(minutes=5 * k)] = value
+    readings, rid = [], 0
+    for subject in (1, 2):
+        for i in range(4 * 288):
+            ts = start + dt.timedelta(minutes=5 * i)
+            readings.append((rid, subject, ts, lows.get(ts, 120.0)))
+            rid += 1
+    readings.append(readings[300])                                     # a line sent twice
+    readings.append((rid, 1, dt.datetime(2024, 1, 2, 1, 2), 58.0))      # an off-grid extra inside the low
+    events = [(1, 1, dt.datetime(2024, 1, 3, 12, 0), "AUTO MODE ACTIVE PLGM OFF"),
+              (2, 2, dt.datetime(2024, 1, 3, 12, 0), "auto mode active plgm off")]
+    folder = str(tmp_path)
+    _write_exports(folder, readings, events)
+    got = dynamics.nocturnal_hypo_report(spark, folder)
+    assert_same_rows(got, dynamics_sql.NOCTURNAL_HYPO_REPORT_SQL, folder)
+    rows = {r.mode: r for r in got.collect()}
+    assert set(rows) == {"manual", "auto"}
+    assert (rows["manual"].nights, rows["manual"].nights_with_episode, rows["manual"].episodes) == (3, 1, 1)
+    assert rows["manual"].mean_minutes == 30.0 and rows["manual"].lowest_nadir == 58.0
+    assert (rows["auto"].nights, rows["auto"].nights_with_episode, rows["auto"].episodes) == (1, 1, 1)
+    assert rows["auto"].mean_minutes == 20.0 and rows["auto"].lowest_nadir == 55.0
