@@ -210,7 +210,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
 
     ``edges`` holds (src, dst) pairs, read as undirected. Each round takes the
     minimum label over the neighbours, then jumps each label to its own label,
-    and is checkpointed; the loop stops when no label changes.
+    and is written out with a flag for labels that moved; the loop stops when
+    no label moved, which a scan of that one column tells.
     """
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(both.distinct())
@@ -222,18 +223,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
             .agg(F.min("_l").alias("_m"))
         )
         step = labels.join(nbr, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")
+            "node", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label"),
+            F.col("label").alias("_old"),
         )
         jump = step.alias("x").join(step.alias("y"), F.col("x.label") == F.col("y.node"), "left").select(
             F.col("x.node").alias("node"),
             F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"),
+            F.col("x._old").alias("_old"),
         )
-        new = cut_lineage(jump)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+        new = cut_lineage(jump.select("node", "label", (F.col("label") != F.col("_old")).alias("_moved")))
+        labels = new.select("node", "label")
+        if new.filter("_moved").limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
