@@ -98,6 +98,44 @@ def sensor_wear_summary(readings: DataFrame, expected: int = READINGS_PER_DAY) -
     )
 
 
+def sensor_session_quality(readings: DataFrame) -> DataFrame:
+    """Per subject and sensor serial: the session's span, data quality and time in range.
+
+    Columns: first_ts, last_ts, days_worn, readings, valid, valid_pct,
+    warmup_minutes (first reading to first valid one; null if none is valid),
+    null_runs (runs of consecutive null readings, such as calibrations),
+    in_range_pct (70-180 mg/dL among valid readings) and mean_glucose.
+    Readings without a serial are left out. Run starts come from the
+    day-bucketed carry, so a session of any length never sits in one task.
+    """
+    order = ["ts", "reading_id"]
+    keys = ["subject_id", "sensor_serial"]
+    r = readings.filter(F.col("sensor_serial").isNotNull()).select(
+        "subject_id", "sensor_serial", "day", "reading_id", "ts", "glucose"
+    )
+    r = carry_last(r, keys, "day", order, F.struct(_valid().alias("v")), "_prev")
+    run_start = ~_valid() & (F.col("_prev").isNull() | F.col("_prev.v"))
+    g = F.col("glucose")
+    stats = r.groupBy(*keys).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("readings"), F.count("glucose").alias("valid"),
+        F.min(F.when(_valid(), F.col("ts"))).alias("_first_valid"),
+        F.count_if(run_start).alias("null_runs"),
+        F.count_if((g >= 70) & (g <= 180)).alias("_in_range"),
+        F.avg("glucose").alias("mean_glucose"),
+    )
+    return stats.select(
+        *keys, "first_ts", "last_ts",
+        (seconds_between("first_ts", "last_ts") / F.lit(86400.0)).alias("days_worn"),
+        "readings", "valid",
+        (F.lit(100.0) * F.col("valid") / F.col("readings")).alias("valid_pct"),
+        (seconds_between("first_ts", "_first_valid") / F.lit(60.0)).alias("warmup_minutes"),
+        "null_runs",
+        (F.lit(100.0) * F.try_divide(F.col("_in_range"), F.col("valid"))).alias("in_range_pct"),
+        "mean_glucose",
+    )
+
+
 def time_in_range_weekly(readings: DataFrame, per_week: int = READINGS_PER_WEEK) -> DataFrame:
     """Per subject and week: share of valid readings in range, below and above, and coverage."""
     g = F.col("glucose")

@@ -72,6 +72,11 @@ def distinct_sensors_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return glucose_stats.distinct_sensors(load_readings(spark, source_dir))
 
 
+def sensor_session_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sensor session: span, valid share, warm-up, null runs and time in range, to spot failing sensors."""
+    return glucose_stats.sensor_session_quality(load_readings(spark, source_dir))
+
+
 def sensor_wear_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per subject: how much of the monitored span delivered valid data, and sensors used."""
     return glucose_stats.sensor_wear_summary(load_readings(spark, source_dir))

@@ -82,6 +82,18 @@ SELECT d.subject_id, min(day) AS first_day, max(day) AS last_day,
        count(*) FILTER (WHERE v >= 231 AND nulls = 0) AS complete_days
 FROM daily d GROUP BY d.subject_id"""
 
+SENSOR_SESSION_QUALITY_SQL = f"""WITH {_DAY_READINGS},
+s AS (SELECT *, lag(glucose IS NOT NULL) OVER (PARTITION BY subject_id, sensor_serial ORDER BY ts, reading_id) AS pv
+      FROM r WHERE sensor_serial IS NOT NULL)
+SELECT subject_id, sensor_serial, min(ts) AS first_ts, max(ts) AS last_ts,
+       (epoch(max(ts)) - epoch(min(ts))) / 86400.0 AS days_worn,
+       count(*) AS readings, count(glucose) AS valid, 100.0 * count(glucose) / count(*) AS valid_pct,
+       (epoch(min(ts) FILTER (WHERE glucose IS NOT NULL)) - epoch(min(ts))) / 60.0 AS warmup_minutes,
+       count(*) FILTER (WHERE glucose IS NULL AND (pv IS NULL OR pv)) AS null_runs,
+       100.0 * count(*) FILTER (WHERE glucose BETWEEN 70 AND 180) / nullif(count(glucose), 0) AS in_range_pct,
+       avg(glucose) AS mean_glucose
+FROM s GROUP BY subject_id, sensor_serial"""
+
 TIME_IN_RANGE_WEEKLY_SQL = f"""WITH {_DAY_READINGS}
 SELECT subject_id, CAST(date_trunc('week', day) AS DATE) AS week, count(glucose) AS valid,
        100.0 * count(*) FILTER (WHERE glucose BETWEEN 70 AND 180) / nullif(count(glucose), 0) AS in_range_pct,
