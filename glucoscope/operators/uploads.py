@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glucoscope.functions.timeparse import seconds_between
+from glucoscope.operators.sequence import ordered_rank
 
 LATE_SECONDS = 7 * 24 * 3600
 
@@ -58,26 +59,41 @@ def late_upload_report(uploads: DataFrame, late_seconds: int = LATE_SECONDS) ->
 
     An upload is overtaken when another upload of the subject covers a later
     time yet arrived earlier. The earliest arrival among strictly later
-    cut-offs is a running minimum over the subject's distinct cut-off times.
-    Uploads are export files, a small table next to the readings.
+    cut-offs is a suffix minimum over the subject's distinct cut-off times.
+    Neither it nor the rank runs one window over a whole subject: both work
+    per (subject, cut-off day), and a per-day summary, which the calendar
+    bounds, carries the minimum and the row offsets across days.
     """
-    by_cover = uploads.groupBy("subject_id", "covers_until").agg(F.min("uploaded_at").alias("_first_arrival"))
-    later = Window.partitionBy("subject_id").orderBy(F.col("covers_until").desc()).rowsBetween(
+    with_day = uploads.withColumn("_cover_day", F.to_date("covers_until"))
+    by_cover = with_day.groupBy("subject_id", "_cover_day", "covers_until").agg(
+        F.min("uploaded_at").alias("_first_arrival")
+    )
+    later_same_day = Window.partitionBy("subject_id", "_cover_day").orderBy(F.col("covers_until").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    per_day = by_cover.groupBy("subject_id", "_cover_day").agg(F.min("_first_arrival").alias("_day_first"))
+    later_days = Window.partitionBy("subject_id").orderBy(F.col("_cover_day").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    earliest_later = by_cover.select(
-        "subject_id", "covers_until", F.min("_first_arrival").over(later).alias("_later_arrival")
+    carried = per_day.select("subject_id", "_cover_day", F.min("_day_first").over(later_days).alias("_later_days"))
+    earliest_later = (
+        by_cover.withColumn("_later_here", F.min("_first_arrival").over(later_same_day))
+        .join(carried, ["subject_id", "_cover_day"])
+        .select(
+            "subject_id", "covers_until",
+            F.least(F.col("_later_here"), F.col("_later_days")).alias("_later_arrival"),
+        )
     )
-    rank = Window.partitionBy("subject_id").orderBy("covers_until", "upload_id")
+    ranked = ordered_rank(with_day, ["subject_id"], "_cover_day", ["covers_until", "upload_id"], "_rank")
     lateness = seconds_between("covers_until", "uploaded_at")
     return (
-        uploads.join(earliest_later, ["subject_id", "covers_until"])
+        ranked.join(earliest_later, ["subject_id", "covers_until"])
         .select(
             "upload_id", "subject_id", "clinic_id",
             lateness.alias("lateness_seconds"),
             (lateness > F.lit(late_seconds)).alias("late"),
             F.coalesce(F.col("_later_arrival") < F.col("uploaded_at"), F.lit(False)).alias("overtaken"),
-            F.row_number().over(rank).cast("int").alias("rank_by_cover"),
+            (F.col("_rank") + 1).cast("int").alias("rank_by_cover"),
         )
     )
 
