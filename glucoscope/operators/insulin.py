@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glucoscope.operators.variability import epoch_seconds
+from glucoscope.functions.timeparse import epoch_seconds
 
 ACTION_MINUTES = 240
 
