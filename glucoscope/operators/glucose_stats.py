@@ -136,6 +136,38 @@ def sensor_session_quality(readings: DataFrame) -> DataFrame:
     )
 
 
+def glucose_rate_of_change(readings: DataFrame, max_step_seconds: int = 600) -> DataFrame:
+    """Per subject and day: how fast glucose moved between consecutive valid readings.
+
+    The rate (mg/dL per minute) of a valid reading is its change from the
+    subject's previous valid reading, when that one is at most
+    ``max_step_seconds`` earlier (and not at the same time). Rates are binned
+    like CGM trend arrows: fast_rise > 2, rise (1, 2], steady [-1, 1],
+    fall [-2, -1), fast_fall < -2. The previous valid reading comes from the
+    day-bucketed carry, so no task holds a whole subject. ``day`` is the day
+    of the later reading.
+    """
+    order = ["ts", "reading_id"]
+    r = readings.select("subject_id", "day", "reading_id", "ts", "glucose")
+    r = carry_last(r, ["subject_id"], "day", order, F.when(_valid(), F.struct("ts", "glucose")), "_prev")
+    step = seconds_between(F.col("_prev.ts"), F.col("ts"))
+    rate = (F.col("glucose") - F.col("_prev.glucose")) / (step / F.lit(60.0))
+    pairs = r.filter(_valid() & F.col("_prev").isNotNull() & (step > 0) & (step <= max_step_seconds)).withColumn(
+        "_rate", rate
+    )
+    v = F.col("_rate")
+    return pairs.groupBy("subject_id", "day").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if(v > 2).alias("fast_rise"),
+        F.count_if((v > 1) & (v <= 2)).alias("rise"),
+        F.count_if((v >= -1) & (v <= 1)).alias("steady"),
+        F.count_if((v >= -2) & (v < -1)).alias("fall"),
+        F.count_if(v < -2).alias("fast_fall"),
+        F.max("_rate").alias("max_rise_rate"),
+        F.min("_rate").alias("max_fall_rate"),
+    )
+
+
 def time_in_range_weekly(readings: DataFrame, per_week: int = READINGS_PER_WEEK) -> DataFrame:
     """Per subject and week: share of valid readings in range, below and above, and coverage."""
     g = F.col("glucose")

@@ -77,6 +77,11 @@ def sensor_session_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return glucose_stats.sensor_session_quality(load_readings(spark, source_dir))
 
 
+def glucose_rate_of_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per subject and day: rates of change between consecutive valid readings, binned like trend arrows."""
+    return glucose_stats.glucose_rate_of_change(load_readings(spark, source_dir))
+
+
 def sensor_wear_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per subject: how much of the monitored span delivered valid data, and sensors used."""
     return glucose_stats.sensor_wear_summary(load_readings(spark, source_dir))

@@ -94,6 +94,22 @@ SELECT subject_id, sensor_serial, min(ts) AS first_ts, max(ts) AS last_ts,
        avg(glucose) AS mean_glucose
 FROM s GROUP BY subject_id, sensor_serial"""
 
+GLUCOSE_RATE_OF_CHANGE_SQL = f"""WITH {_DAY_READINGS},
+v AS (SELECT subject_id, day, ts, glucose,
+             lag(ts) OVER w AS pts, lag(glucose) OVER w AS pg
+      FROM r WHERE glucose IS NOT NULL
+      WINDOW w AS (PARTITION BY subject_id ORDER BY ts, reading_id)),
+p AS (SELECT subject_id, day, (glucose - pg) / ((epoch(ts) - epoch(pts)) / 60.0) AS rate FROM v
+      WHERE pts IS NOT NULL AND epoch(ts) - epoch(pts) > 0 AND epoch(ts) - epoch(pts) <= 600)
+SELECT subject_id, day, count(*) AS pairs,
+       count(*) FILTER (WHERE rate > 2) AS fast_rise,
+       count(*) FILTER (WHERE rate > 1 AND rate <= 2) AS rise,
+       count(*) FILTER (WHERE rate >= -1 AND rate <= 1) AS steady,
+       count(*) FILTER (WHERE rate >= -2 AND rate < -1) AS fall,
+       count(*) FILTER (WHERE rate < -2) AS fast_fall,
+       max(rate) AS max_rise_rate, min(rate) AS max_fall_rate
+FROM p GROUP BY subject_id, day"""
+
 TIME_IN_RANGE_WEEKLY_SQL = f"""WITH {_DAY_READINGS}
 SELECT subject_id, CAST(date_trunc('week', day) AS DATE) AS week, count(glucose) AS valid,
        100.0 * count(*) FILTER (WHERE glucose BETWEEN 70 AND 180) / nullif(count(glucose), 0) AS in_range_pct,

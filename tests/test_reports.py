@@ -12,7 +12,7 @@ from oracle import assert_same_rows, duckdb_frame
 EXACT = ["upload_reconciliation", "late_upload_report", "duplicate_lines_report", "clinic_upload_volume",
          "daily_glucose_stats", "sensor_wear_summary", "time_in_range_weekly", "top_hypo_subjects",
          "readings_time_order", "sensor_gap_report", "hypo_episodes", "alarm_summary", "daily_insulin_carbs",
-         "marker_audit", "patient_directory", "sensor_session_quality"]
+         "marker_audit", "patient_directory", "sensor_session_quality", "glucose_rate_of_change"]
 
 
 @pytest.mark.parametrize("name", EXACT)
