@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from glucoscope.config import AUTO_MODE_MARKER
 from glucoscope.operators import ingest, modes, patients, quality, ranges
 from glucoscope.runtime import output_root
-from glucoscope.sources import sinks
+from glucoscope.sources import csv_io, sinks
 from glucoscope.sources.tables import read_pump_raw, read_readings_raw, read_table
 
 
@@ -101,6 +101,17 @@ def time_in_range_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return ranges.band_report_wide(covered_band_counts(load_readings(spark, source_dir), switches), switches)
 
 
+def time_in_range_from_csv(spark: SparkSession, sensor_path: str, pump_path: str) -> DataFrame:
+    """The per-subject report from headered device CSV exports instead of Parquet tables.
+
+    ``sensor_path`` holds sensor exports (Date, Time, Sensor Glucose (mg/dL))
+    and ``pump_path`` pump exports (Date, Time, Alarm, BWZ Carb Input (grams)),
+    each with a ``subject_id=<n>`` folder per subject. One line per reading is
+    assumed, as a device writes it; the rest of the job is the Parquet one.
+    """
+    return band_report(csv_io.read_sensor_csv(spark, sensor_path), csv_io.read_pump_csv(spark, pump_path))
+
+
 def time_in_range_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the report, publish it as a new table version and return the published rows."""
     path = sinks.publish_table(time_in_range_frame(spark, source_dir), output_root(spark), "time_in_range_report")
