@@ -15,10 +15,21 @@ from glucoscope.config import READINGS_PER_DAY, READINGS_PER_WEEK
 from glucoscope.functions.timeparse import seconds_between
 from glucoscope.operators.quality import min_covered_readings
 from glucoscope.operators.sequence import carry_last, running_sum
+from glucoscope.runtime import cut_lineage
 
 QUANTILE_ACCURACY = 10_000
 
 
+def _narrow(readings: DataFrame) -> DataFrame:
+    """The five columns the series reports need, written once.
+
+    The day-bucketed carries read their input twice (in-day windows and the
+    per-day summary), and a report chains several of them, so the lazily
+    deduplicated readings would otherwise be scanned once per branch.
+    """
+    return cut_lineage(readings.select("subject_id", "day", "reading_id", "ts", "glucose"))
+
+
 def _valid() -> F.Column:
     return F.col("glucose").isNotNull()
 
@@ -148,7 +159,7 @@ def glucose_rate_of_change(readings: DataFrame, max_step_seconds: int = 600) ->
     of the later reading.
     """
     order = ["ts", "reading_id"]
-    r = readings.select("subject_id", "day", "reading_id", "ts", "glucose")
+    r = _narrow(readings)
     r = carry_last(r, ["subject_id"], "day", order, F.when(_valid(), F.struct("ts", "glucose")), "_prev")
     step = seconds_between(F.col("_prev.ts"), F.col("ts"))
     rate = (F.col("glucose") - F.col("_prev.glucose")) / (step / F.lit(60.0))
@@ -223,7 +234,7 @@ def sensor_gaps(readings: DataFrame, min_gap_seconds: int = 900) -> DataFrame:
     """
     order = ["ts", "reading_id"]
     valid_ts = F.when(_valid(), F.col("ts"))
-    r = readings.select("subject_id", "day", "reading_id", "ts", "glucose")
+    r = _narrow(readings)
     r = carry_last(r, ["subject_id"], "day", order, valid_ts, "_prev_valid")
     r = carry_last(r, ["subject_id"], "day", order, valid_ts, "_next_valid", backward=True)
     long_gap = seconds_between("_prev_valid", "_next_valid") > F.lit(min_gap_seconds)
@@ -252,7 +263,7 @@ def hypo_episodes(readings: DataFrame, threshold: float = 54.0, max_step_seconds
     """
     order = ["ts", "reading_id"]
     low = F.coalesce(F.col("glucose") < F.lit(threshold), F.lit(False))
-    r = readings.select("subject_id", "day", "reading_id", "ts", "glucose").withColumn("_low", low)
+    r = _narrow(readings).withColumn("_low", low)
     r = carry_last(r, ["subject_id"], "day", order, F.struct(F.col("ts"), F.col("_low")), "_prev")
     continues = (
         F.col("_low") & F.col("_prev").isNotNull() & F.col("_prev._low")
