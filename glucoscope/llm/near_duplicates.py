@@ -17,7 +17,11 @@ BANDS, BAND_ROWS = 40, 8
 REGISTERS = BANDS * BAND_ROWS
 #: Of 128 one-bit samples, a pair at the similarity limit differs in 12.8 on average, with a deviation of 3.4.
 SKETCH_BITS, MOST_DIFFERENT = 128, 30
+#: Of all registers, cut to four bits each, it differs in 60, with a deviation of 7.
+MOST_REGISTERS_DIFFERENT = 88
 ROW_BITS = 10
+#: Ids of documents to compare are broadcast up to this number (16 MB), and joined by a shuffle beyond it.
+BROADCAST_IDS = 2_000_000
 
 
 def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,11 +58,12 @@ def prob_minhash(rows: np.ndarray, shingles: np.ndarray, weights: np.ndarray, co
 
 
 def _fingerprints(texts: pa.Array) -> list:
-    """Content key (two parts), band hashes and one-bit sketch; null for texts without words."""
+    """Content key and one-bit sketch (two parts each), four-bit registers and band hashes; null for texts without words."""
     rows, shingles, weights = weighted_shingles(texts)
     there, starts = np.unique(rows, return_index=True)
     out = [np.zeros(len(texts), np.uint64) for _ in range(4)]
     bands = np.zeros((len(texts), BANDS), np.uint64)
+    registers = np.zeros((len(texts), REGISTERS // 16), np.uint64)
     if len(there):
         for i in (0, 1):
             out[i][there] = np.add.reduceat(mix(shingles + np.uint64(i + 1)) * weights.astype(np.uint64), starts)
@@ -69,11 +74,15 @@ def _fingerprints(texts: pa.Array) -> list:
         bits = (mix(signature[:, :SKETCH_BITS]) & np.uint64(1)).astype(np.uint8)
         packed = np.ascontiguousarray(np.packbits(bits, axis=1)).view(np.uint64)
         out[2][there], out[3][there] = packed[:, 0], packed[:, 1]
+        fours = (mix(signature) >> np.uint64(60)).reshape(len(there), -1, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
+        registers[there] = np.bitwise_or.reduce(fours, axis=2)
     empty = np.ones(len(texts), bool)
     empty[there] = False
     longs = [pa.array(x.view(np.int64), mask=empty) for x in out]
-    offsets = pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32))
-    return [*longs, pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel()))]
+    for table in (registers, bands):
+        offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * table.shape[1])
+        longs.append(pa.ListArray.from_arrays(offsets, pa.array(table.view(np.int64).ravel())))
+    return longs
 
 
 def probability_jaccard(a: np.ndarray, a_weights: np.ndarray, b: np.ndarray, b_weights: np.ndarray) -> float:
@@ -91,8 +100,17 @@ def probability_jaccard(a: np.ndarray, a_weights: np.ndarray, b: np.ndarray, b_w
     return float(total)
 
 
-def _similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts that occur in pairs, as a table of its own."""
+    ids = cut_lineage(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return cut_lineage(texts.join(ids, "doc_id", "left_semi"))
+
+
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``(src, dst)`` of the pairs whose texts have at least the wanted probability Jaccard."""
+    texts = _texts_of(pairs, texts)
     both = pairs.join(texts.select(F.col("doc_id").alias("src"), F.col("text").alias("a")), "src").join(
         texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("b")), "dst"
     )
@@ -119,6 +137,54 @@ def _alike(left: str, right: str) -> Column:
     )
 
 
+def _registers_alike(left: str, right: str) -> Column:
+    """Whether two signatures, at four bits a register, differ in few enough registers."""
+    low_bits = int("1" * 16, 16)
+    words = [f"({left}.registers[{i}] ^ {right}.registers[{i}])" for i in range(REGISTERS // 16)]
+    each = [
+        f"bit_count(({x} | shiftrightunsigned({x}, 1) | shiftrightunsigned({x}, 2) | shiftrightunsigned({x}, 3)) & {low_bits}L)"
+        for x in words
+    ]
+    return F.expr(f"{' + '.join(each)} <= {MOST_REGISTERS_DIFFERENT}")
+
+
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Members of each band's buckets that hold more than one text, beside the bucket's head, its smallest id."""
+    members = nodes.select("node", "sketch1", "sketch2", F.explode("bands").alias("band"))
+    heads = members.groupBy("band").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("size")).filter("size > 1")
+    sketches = nodes.select(
+        F.col("node").alias("head"), F.col("sketch1").alias("head_sketch1"), F.col("sketch2").alias("head_sketch2")
+    )
+    return cut_lineage(members.join(cut_lineage(heads.select("band", "head")).join(sketches, "head"), "band"))
+
+
+def _classes(links: DataFrame) -> DataFrame:
+    """``(node, label)`` of all linked texts."""
+    return connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), links)
+
+
+def _unlinked_pairs(shared: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs in a common bucket, neither of them its head, that may be similar and are in different classes so far.
+
+    Members that nobody in their buckets resembles by the short sketch drop out first. The others are
+    compared by all registers, each pair in the first band that it shares.
+    """
+    labels = classes.select(F.col("node").alias("head"), F.col("label").alias("head_label"))
+    grouped = cut_lineage(
+        shared.join(classes, "node", "left").join(labels, "head", "left")
+        .withColumns({"label": F.coalesce("label", "node"), "head_label": F.coalesce("head_label", "head")})
+        .filter("node <> head").select("band", "node", "label", "head_label", "sketch1", "sketch2")
+    )
+    maybe = F.expr("x.band = y.band AND x.label <> y.label") & _alike("x", "y")
+    apart = cut_lineage(grouped.filter("label <> head_label").alias("x").join(grouped.alias("y"), maybe, "left_semi"))
+    others = grouped.alias("x").join(apart.alias("y"), maybe, "left_semi")
+    whole = nodes.select("node", "registers", "bands")
+    left, right = (side.select("band", "node", "label").join(whole, "node") for side in (apart, others))
+    same = F.expr("x.band = y.band AND x.label <> y.label") & _registers_alike("x", "y")
+    pairs = left.alias("x").join(right.alias("y"), same & F.expr("array_intersect(x.bands, y.bands)[0] = x.band"))
+    return cut_lineage(pairs.select(F.least("x.node", "y.node").alias("src"), F.greatest("x.node", "y.node").alias("dst")).distinct())
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``(doc_id, class_id)``: documents linked by chains of pairs whose probability Jaccard is 0.8 or more.
 
@@ -131,43 +197,24 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     prints = cut_lineage(with_text_columns(
-        source, "text", "key1 long, key2 long, sketch1 long, sketch2 long, bands array<long>", _fingerprints, drop_text=True
-    ))
-    folded = prints.filter(F.col("key1").isNotNull()).groupBy("key1", "key2").agg(F.min("doc_id").alias("node"))
-    folded = cut_lineage(folded)
-    nodes = prints.join(folded.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    sketches = nodes.select(F.col("doc_id").alias("node"), "sketch1", "sketch2")
-    members = nodes.select(F.col("doc_id").alias("node"), "sketch1", "sketch2", F.explode("bands").alias("band"))
-
-    heads = members.groupBy("band").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("size"))
-    heads = cut_lineage(heads.filter("size > 1").join(sketches, "node"))
-    first = cut_lineage(
-        members.alias("m").join(heads.alias("h"), F.expr("m.band = h.band AND m.node <> h.node") & _alike("m", "h"))
-        .select(F.col("h.node").alias("src"), F.col("m.node").alias("dst")).distinct()
-    )
-    texts = source.join(first.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct(), "doc_id", "left_semi")
-    links = cut_lineage(_similarities(first, cut_lineage(texts)))
-    linked = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    classes = connected_components(linked, links)
-
-    grouped = members.join(heads.select("band", F.col("node").alias("head")), "band").join(classes, "node", "left")
-    grouped = grouped.join(classes.select(F.col("node").alias("head"), F.col("label").alias("head_label")), "head", "left")
-    grouped = cut_lineage(grouped.select(
-        "band", "node", "head", "sketch1", "sketch2", F.coalesce("label", "node").alias("label"),
-        F.coalesce("head_label", "head").alias("head_label"),
+        source, "text", "key1 long, key2 long, sketch1 long, sketch2 long, registers array<long>, bands array<long>",
+        _fingerprints, drop_text=True,
     ))
-    apart = grouped.filter("label <> head_label")
-    rest = (
-        apart.alias("x").join(grouped.alias("y"), F.expr("x.band = y.band AND x.label <> y.label AND y.node <> y.head")
-                              & _alike("x", "y"))
-        .select(F.least("x.node", "y.node").alias("src"), F.greatest("x.node", "y.node").alias("dst")).distinct()
+    folded = cut_lineage(
+        prints.filter(F.col("key1").isNotNull()).groupBy("key1", "key2").agg(F.min("doc_id").alias("node"))
     )
-    rest = cut_lineage(rest)
+    nodes = prints.join(folded.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").withColumnRenamed("doc_id", "node")
+    shared = _shared_buckets(nodes)
+    heads = F.struct(F.col("head_sketch1").alias("sketch1"), F.col("head_sketch2").alias("sketch2"))
+    own = F.struct("sketch1", "sketch2")
+    first = shared.filter("node <> head").withColumns({"h": heads, "m": own}).filter(_alike("h", "m"))
+    links = cut_lineage(_links(cut_lineage(first.select(F.col("head").alias("src"), F.col("node").alias("dst")).distinct()), source))
+    classes = _classes(links)
+    rest = _unlinked_pairs(shared, classes, nodes)
     if not rest.isEmpty():
-        texts = source.join(rest.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct(), "doc_id", "left_semi")
-        links = links.union(_similarities(rest, cut_lineage(texts)))
-        linked = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-        classes = connected_components(linked, links)
+        more = cut_lineage(_links(rest, source))
+        if not more.isEmpty():
+            classes = _classes(links.union(more))
     of_text = folded.join(classes, "node", "left").select("key1", "key2", F.coalesce("label", "node").alias("class_id"))
     return prints.select("doc_id", "key1", "key2").join(of_text, ["key1", "key2"], "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
