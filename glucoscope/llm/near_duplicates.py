@@ -100,17 +100,36 @@ def probability_jaccard(a: np.ndarray, a_weights: np.ndarray, b: np.ndarray, b_w
     return float(total)
 
 
-def _texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The texts that occur in pairs, as a table of its own."""
-    ids = cut_lineage(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct())
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of distinct document ids, as a table of its own."""
+    ids = cut_lineage(ids)
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     return cut_lineage(texts.join(ids, "doc_id", "left_semi"))
 
 
+def _alone_shares(texts: DataFrame) -> DataFrame:
+    """``(node, alone)``: the share of a text's weight in shingles that none of the other texts has."""
+
+    def spread(batches):
+        for batch in batches:
+            for low in range(0, batch.num_rows, 256):
+                part = batch.slice(low, 256)
+                rows, shingles, weights = weighted_shingles(part.column("text"))
+                shares = weights / np.bincount(rows, weights, part.num_rows)[rows]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(rows)), pa.array(shingles.view(np.int64)), pa.array(shares)],
+                    names=["node", "shingle", "share"],
+                )
+
+    spread_out = texts.select("doc_id", "text").mapInArrow(spread, "node long, shingle long, share double")
+    once = spread_out.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"), F.sum("share").alias("share"))
+    return once.filter("node = last").groupBy("node").agg(F.sum("share").alias("alone"))
+
+
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``(src, dst)`` of the pairs whose texts have at least the wanted probability Jaccard."""
-    texts = _texts_of(pairs, texts)
+    texts = _texts_of(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct(), texts)
     both = pairs.join(texts.select(F.col("doc_id").alias("src"), F.col("text").alias("a")), "src").join(
         texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("b")), "dst"
     )
@@ -163,26 +182,51 @@ def _classes(links: DataFrame) -> DataFrame:
     return connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), links)
 
 
-def _unlinked_pairs(shared: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs in a common bucket, neither of them its head, that may be similar and are in different classes so far.
-
-    Members that nobody in their buckets resembles by the short sketch drop out first. The others are
-    compared by all registers, each pair in the first band that it shares.
-    """
+def _grouped(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of shared buckets other than the head, with their class so far and the head's."""
     labels = classes.select(F.col("node").alias("head"), F.col("label").alias("head_label"))
-    grouped = cut_lineage(
+    return cut_lineage(
         shared.join(classes, "node", "left").join(labels, "head", "left")
         .withColumns({"label": F.coalesce("label", "node"), "head_label": F.coalesce("head_label", "head")})
         .filter("node <> head").select("band", "node", "label", "head_label", "sketch1", "sketch2")
     )
-    maybe = F.expr("x.band = y.band AND x.label <> y.label") & _alike("x", "y")
-    apart = cut_lineage(grouped.filter("label <> head_label").alias("x").join(grouped.alias("y"), maybe, "left_semi"))
-    others = grouped.alias("x").join(apart.alias("y"), maybe, "left_semi")
-    whole = nodes.select("node", "registers", "bands")
+
+
+def _may_link() -> Column:
+    """Members x and y of one bucket that are in different classes and alike by the short sketch."""
+    return F.expr("x.band = y.band AND x.label <> y.label") & _alike("x", "y")
+
+
+def _pairs(joined: DataFrame) -> DataFrame:
+    """Distinct pairs of the nodes x and y, as a table."""
+    both = joined.select(F.least("x.node", "y.node").alias("src"), F.greatest("x.node", "y.node").alias("dst"))
+    return cut_lineage(both.distinct())
+
+
+def _pairs_with_last(grouped: DataFrame) -> DataFrame:
+    """Pairs of a bucket's largest id with members of other classes; they join most of what the head missed."""
+    last = grouped.groupBy("band").agg(F.max("node").alias("node")).join(grouped, ["band", "node"])
+    return _pairs(grouped.alias("x").join(last.alias("y"), _may_link()))
+
+
+def _unlinked_pairs(grouped: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs in a common bucket, neither of them its head, that may be similar and are in different classes so far.
+
+    Members that nobody in their buckets resembles by the short sketch drop out first. The others are
+    compared by all registers, each pair in the first band that it shares. With shares a and b of their
+    weights in shingles that no other of these texts has, a pair's probability Jaccard is at most
+    (1 - a)(1 - b) / (1 - ab), which rules out most pairs just below the limit.
+    """
+    apart = cut_lineage(grouped.filter("label <> head_label").alias("x").join(grouped.alias("y"), _may_link(), "left_semi"))
+    others = cut_lineage(grouped.alias("x").join(apart.alias("y"), _may_link(), "left_semi"))
+    ids = apart.select("node").union(others.select("node")).distinct()
+    alone = _alone_shares(_texts_of(ids.withColumnRenamed("node", "doc_id"), texts))
+    whole = nodes.join(ids, "node", "left_semi").join(alone, "node", "left")
+    whole = cut_lineage(whole.select("node", "registers", "bands", F.coalesce("alone", F.lit(0.0)).alias("alone")))
     left, right = (side.select("band", "node", "label").join(whole, "node") for side in (apart, others))
-    same = F.expr("x.band = y.band AND x.label <> y.label") & _registers_alike("x", "y")
-    pairs = left.alias("x").join(right.alias("y"), same & F.expr("array_intersect(x.bands, y.bands)[0] = x.band"))
-    return cut_lineage(pairs.select(F.least("x.node", "y.node").alias("src"), F.greatest("x.node", "y.node").alias("dst")).distinct())
+    possible = F.expr(f"(1 - x.alone) * (1 - y.alone) >= {SIMILARITY} * (1 - x.alone * y.alone) - 1e-9")
+    same = F.expr("x.band = y.band AND x.label <> y.label") & possible & _registers_alike("x", "y")
+    return _pairs(left.alias("x").join(right.alias("y"), same & F.expr("array_intersect(x.bands, y.bands)[0] = x.band")))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -210,11 +254,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     first = shared.filter("node <> head").withColumns({"h": heads, "m": own}).filter(_alike("h", "m"))
     links = cut_lineage(_links(cut_lineage(first.select(F.col("head").alias("src"), F.col("node").alias("dst")).distinct()), source))
     classes = _classes(links)
-    rest = _unlinked_pairs(shared, classes, nodes)
-    if not rest.isEmpty():
-        more = cut_lineage(_links(rest, source))
-        if not more.isEmpty():
-            classes = _classes(links.union(more))
+    for find in (_pairs_with_last, lambda grouped: _unlinked_pairs(grouped, nodes, source)):
+        pairs = find(_grouped(shared, classes))
+        if not pairs.isEmpty():
+            links = cut_lineage(links.union(_links(pairs, source)))
+            classes = _classes(links)
     of_text = folded.join(classes, "node", "left").select("key1", "key2", F.coalesce("label", "node").alias("class_id"))
     return prints.select("doc_id", "key1", "key2").join(of_text, ["key1", "key2"], "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
