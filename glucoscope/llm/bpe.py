@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from glucoscope.llm.text import with_text_columns
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 ID_BITS = 24
 ID_MASK = (1 << ID_BITS) - 1
 
@@ -128,6 +128,7 @@ class Codec:
         self.pieces = [""] * (1 + max(chain(self.vocabulary.values(), self.special.values())))
         for piece, number in chain(self.vocabulary.items(), self.special.items()):
             self.pieces[number] = piece
+        self.ids = list(range(len(self.pieces)))  # one object for each id, however many words hold it
         self.numbers = [str(i) for i in range(len(self.pieces))]
         self.suffix = model["end_of_word_suffix"] or ""
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
@@ -148,8 +149,10 @@ class Codec:
         if len(data) <= self.transducer.window:
             symbols = list(map(self.inner.__getitem__, data))
             symbols[-1] = self.final[data[-1]]
-            return tuple(self.transducer.merge(symbols))
-        return tuple(self.transducer(chain(map(self.inner.__getitem__, data[:-1]), (self.final[data[-1]],))))
+            ids = self.transducer.merge(symbols)
+        else:
+            ids = self.transducer(chain(map(self.inner.__getitem__, data[:-1]), (self.final[data[-1]],)))
+        return tuple(map(self.ids.__getitem__, ids))
 
     def _plain(self, text: str) -> Iterator[int]:
         lowered = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()

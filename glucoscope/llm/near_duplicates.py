@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glucoscope.llm.text import NOT_ALPHANUMERIC, combine, mix, shingle_hashes, with_text_columns, word_hashes
+from glucoscope.llm.text import NOT_ALPHANUMERIC, combine, mix, shingle_hashes, slices, with_text_columns, word_hashes
 from glucoscope.operators.clustering import connected_components
 from glucoscope.runtime import cut_lineage
 
@@ -113,8 +113,7 @@ def _alone_shares(texts: DataFrame) -> DataFrame:
 
     def spread(batches):
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
+            for part in slices(batch, "text", 1 << 21, 256):
                 rows, shingles, weights = weighted_shingles(part.column("text"))
                 shares = weights / np.bincount(rows, weights, part.num_rows)[rows]
                 yield pa.RecordBatch.from_arrays(
@@ -136,8 +135,7 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def verify(batches):
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
+            for part in slices(batch, "a", 1 << 20, 256):
                 sides = []
                 for name in ("a", "b"):
                     rows, shingles, weights = weighted_shingles(part.column(name))
@@ -242,7 +240,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     prints = cut_lineage(with_text_columns(
         source, "text", "key1 long, key2 long, sketch1 long, sketch2 long, registers array<long>, bands array<long>",
-        _fingerprints, drop_text=True,
+        _fingerprints, drop_text=True, slice_bytes=1 << 21,
     ))
     folded = cut_lineage(
         prints.filter(F.col("key1").isNotNull()).groupBy("key1", "key2").agg(F.min("doc_id").alias("node"))

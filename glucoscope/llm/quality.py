@@ -14,7 +14,7 @@ from glucoscope.llm.text import gram_counts, with_text_columns
 
 BUCKETS = 4096
 ORDER = 3
-MAX_ROWS = 6_000
+MAX_ROWS = 4_000
 KEEP_AT = 0.7
 
 
@@ -91,9 +91,13 @@ def fit(documents: DataFrame, labels: DataFrame, unlabelled: DataFrame, max_rows
     others = documents.select("doc_id", "text").join(F.broadcast(others), "doc_id").withColumn("label", F.lit(-1.0))
 
     def train(sample: pa.Table) -> pa.Table:
-        rows = np.concatenate([features(b.column("text")) for b in sample.to_batches(max_chunksize=256)])
-        positive = sample["label"].to_numpy() == 1
-        model = fit_non_negative_risk(rows[positive], rows[~positive], min(prior, 0.99))
+        sample = sample.sort_by([("label", "descending"), ("doc_id", "ascending")])
+        rows, low = np.empty((len(sample), BUCKETS), np.float32), 0
+        for batch in sample.to_batches(max_chunksize=256):
+            rows[low : low + len(batch)] = features(batch.column("text"))
+            low += len(batch)
+        trusted = int((sample["label"].to_numpy() == 1).sum())
+        model = fit_non_negative_risk(rows[:trusted], rows[trusted:], min(prior, 0.99))
         return pa.table({"bucket": np.arange(BUCKETS + 1), "weight": np.append(model.weights, model.intercept)})
 
     weights = {r.bucket: r.weight for r in fit_in_task(trusted.union(others), train, "bucket long, weight double")}

@@ -81,7 +81,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_RO
             rows, buckets = features(batch.column("text"))
             order = np.argsort(rows, kind="stable")
             ends = np.searchsorted(rows[order], np.arange(1, len(batch)))
-            examples += [np.unique(own) for own in np.split(buckets[order], ends)]
+            examples += [np.unique(own).astype(np.int32) for own in np.split(buckets[order], ends)]
         model = ftrl(examples, sample["label"].to_numpy())
         return pa.table({"bucket": np.append(model.buckets, -1), "weight": np.append(model.weights, model.intercept)})
 
