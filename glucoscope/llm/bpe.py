@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from glucoscope.llm.text import with_text_columns
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 250_000
+CACHED_WORDS = 200_000
 ID_BITS = 24
 ID_MASK = (1 << ID_BITS) - 1
 

@@ -1,6 +1,6 @@
 """Vectorised word hashes, shingles and byte n-gram counts over Arrow text columns.
 
-Every function reads whole texts. Work is done in blocks of about a megabyte,
+Every function reads whole texts. Work is done in blocks of a quarter megabyte,
 so memory for a very long text is a few bytes per word, not per character.
 A null text counts as an empty one.
 """
@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 1 << 20
-SLICE_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 18
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 10
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
