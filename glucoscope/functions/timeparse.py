@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
-TIME_PATTERN = r"^\d{1,2}:\d{1,2}:\d{1,2}$"
+TIME_PATTERN = r"^\d{1,2}:\d{1,2}:[0-5]?\d$"
 
 
 def _col(c: str | Column) -> Column:

@@ -60,9 +60,9 @@ def _nearest(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
 
 
 def lloyd(
-    points: DataFrame, cols: Sequence[str], init: Sequence[Sequence[float]], max_rounds: int
+    points: DataFrame, cols: Sequence[str], init: Sequence[Sequence[float]], max_rounds: int | None = None
 ) -> tuple[list[tuple[float, ...]], list[tuple[float, ...]], int]:
-    """Lloyd rounds from ``init`` until no assignment changes or ``max_rounds`` rounds ran.
+    """Lloyd rounds from ``init`` until no assignment changes or, if given, ``max_rounds`` rounds ran.
 
     Returns (centres that made the final assignment, final centres, rounds). The
     final centres are the means of the final assignment; an empty cluster
@@ -89,7 +89,7 @@ def lloyd(
             means = {r["_c"]: tuple(float(r[c]) for c in cols) for r in rows}
             new_centres = [means.get(j, centres[j]) for j in range(len(centres))]
             n_changed = sum(r["_chg"] for r in rows)
-            if (prev is not None and n_changed == 0) or rounds >= max_rounds:
+            if (prev is not None and n_changed == 0) or rounds == max_rounds:
                 return centres, new_centres, rounds
             prev, centres = centres, new_centres
     finally:
@@ -134,7 +134,7 @@ def mllib_centres(points: DataFrame, cols: Sequence[str], k: int, seed: int = 0,
     return [tuple(float(v) for v in c) for c in model.clusterCenters()]
 
 
-def kmeans_fit(points: DataFrame, cols: Sequence[str], init, max_rounds: int) -> tuple[DataFrame, int]:
+def kmeans_fit(points: DataFrame, cols: Sequence[str], init, max_rounds: int | None = None) -> tuple[DataFrame, int]:
     """Assignment DataFrame (with ``cluster``, ``dist2``) and the number of rounds run."""
     assign_c, final_c, rounds = lloyd(points, cols, init, max_rounds)
     return kmeans_assign(points, cols, assign_c, final_c), rounds

@@ -74,11 +74,15 @@ def clinic_glucose_quantiles(readings: DataFrame, accuracy: int = QUANTILE_ACCUR
     )
 
 
-def distinct_sensors(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct sensors and subjects per clinic and week (weeks start on Monday)."""
+def distinct_sensors(readings: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct sensors and subjects per clinic and week (weeks start on Monday).
+
+    Theta sketches count exactly until they hold 2^log_entries values, and approximately beyond that.
+    """
+    distinct = lambda c: F.theta_sketch_estimate(F.theta_sketch_agg(c, log_entries))
     return readings.groupBy("clinic_id", F.date_trunc("week", "day").cast("date").alias("week")).agg(
-        F.approx_count_distinct("sensor_serial", rsd).alias("sensors"),
-        F.approx_count_distinct("subject_id", rsd).alias("subjects"),
+        distinct("sensor_serial").alias("sensors"),
+        distinct("subject_id").alias("subjects"),
     )
 
 

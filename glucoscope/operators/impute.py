@@ -25,18 +25,22 @@ from glucoscope.operators.sequence import carry_both, ordered_rank
 from glucoscope.runtime import cut_lineage
 
 
-def usable_windows(cells: DataFrame, shape: DataFrame, min_frac: float = SPARSITY_FRACTION) -> DataFrame:
-    """Cells of the meals and positions that survive both sparsity gates.
-
-    ``cells`` has one row per meal and position with a reading (glucose may be null).
-    """
+def kept_meals(cells: DataFrame, shape: DataFrame, min_frac: float = SPARSITY_FRACTION) -> DataFrame:
+    """``(subject_id, event_id)`` of the meals whose windows hold enough values."""
     per_meal = cells.groupBy("subject_id", "event_id").agg(F.count("glucose").alias("_values"))
-    kept_meals = (
+    return (
         per_meal.join(shape, "subject_id")
         .filter((F.col("_values") >= 1) & (F.col("_values") >= F.col("width") * F.lit(min_frac)))
         .select("subject_id", "event_id")
     )
-    in_kept = cells.join(kept_meals, ["subject_id", "event_id"], "left_semi")
+
+
+def usable_windows(cells: DataFrame, shape: DataFrame, min_frac: float = SPARSITY_FRACTION) -> DataFrame:
+    """Cells of the meals and positions that survive both sparsity gates.
+
+    ``cells`` has one row per meal and position with a reading (glucose may be null).
+    """
+    in_kept = cells.join(kept_meals(cells, shape, min_frac), ["subject_id", "event_id"], "left_semi")
     per_pos = in_kept.groupBy("subject_id", "pos").agg(F.count("glucose").alias("_values"))
     kept_pos = (
         per_pos.join(shape, "subject_id")
@@ -48,19 +52,19 @@ def usable_windows(cells: DataFrame, shape: DataFrame, min_frac: float = SPARSIT
     )
 
 
-def dense_grid(usable: DataFrame, meals: DataFrame) -> DataFrame:
+def dense_grid(usable: DataFrame, kept: DataFrame, meals: DataFrame) -> DataFrame:
     """Kept meals x kept positions of each subject, with observed glucose or null.
 
+    A kept meal stays in the grid, and in the ranks, when all its readings lie in dropped positions.
+
     The kept positions of a subject are at most one window long, so they are
     collected into one small array per subject and exploded onto each meal.
     """
-    kept_meals = usable.select("subject_id", "event_id").distinct().join(
-        meals.select("event_id", "meal_ts", "meal_day"), "event_id"
-    )
+    ranked = kept.join(meals.select("event_id", "meal_ts", "meal_day"), "event_id")
     # The rank of a kept meal among its subject's kept meals, by time.
-    kept_meals = ordered_rank(kept_meals, ["subject_id"], "meal_day", ["meal_ts", "event_id"], "meal_rank")
+    ranked = ordered_rank(ranked, ["subject_id"], "meal_day", ["meal_ts", "event_id"], "meal_rank")
     positions = usable.groupBy("subject_id").agg(F.array_sort(F.collect_set("pos")).alias("_positions"))
-    grid = kept_meals.join(positions, "subject_id").select(
+    grid = ranked.join(positions, "subject_id").select(
         "subject_id", "event_id", "meal_ts", "meal_day", "meal_rank", F.explode("_positions").alias("pos")
     )
     return grid.join(usable.select("event_id", "pos", "glucose"), ["event_id", "pos"], "left")
@@ -99,13 +103,13 @@ def backfill_within_meal(grid: DataFrame) -> DataFrame:
     return grid.withColumn("glucose", F.last("glucose", ignorenulls=True).over(w))
 
 
-def imputed_windows(usable: DataFrame, meals: DataFrame, along: str = "meals") -> DataFrame:
+def imputed_windows(usable: DataFrame, kept: DataFrame, meals: DataFrame, along: str = "meals") -> DataFrame:
     """Dense, filled cells: one row per kept meal and kept position.
 
     The grid is written once: the carry across meals reads it twice (in-day
     windows and the per-day edge summary), which would otherwise rebuild the
     ranks, joins and explode of ``dense_grid`` for each branch.
     """
-    grid = cut_lineage(dense_grid(usable, meals))
+    grid = cut_lineage(dense_grid(usable, kept, meals))
     filled = backfill_within_meal(interpolate_across_meals(grid, along))
     return filled.select("subject_id", "event_id", "pos", "glucose")

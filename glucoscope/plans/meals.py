@@ -97,7 +97,7 @@ def usable_windows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _imputed_from(st: MealStages, along: str) -> DataFrame:
     usable = cut_lineage(impute.usable_windows(st.cells, st.shape))
-    return impute.imputed_windows(usable, st.isolated, along)
+    return impute.imputed_windows(usable, impute.kept_meals(st.cells, st.shape), st.isolated, along)
 
 
 def _imputed(spark: SparkSession, source_dir: str, along: str) -> tuple[MealStages, DataFrame]:

@@ -77,7 +77,7 @@ def _imputed_cte(x_expr: str) -> str:
     return f"""{USABLE_CTE},
 grid AS (
   SELECT m.subject_id, m.event_id, i.meal_ts, p.pos, u.glucose
-  FROM (SELECT DISTINCT subject_id, event_id FROM usable) m
+  FROM (SELECT subject_id, event_id FROM kept_meals) m
   JOIN isolated i USING (event_id)
   JOIN (SELECT DISTINCT subject_id, pos FROM usable) p ON p.subject_id = m.subject_id
   LEFT JOIN usable u ON u.event_id = m.event_id AND u.pos = p.pos

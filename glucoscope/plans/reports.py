@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucoscope.operators import glucose_stats, patients, pump_stats, uploads
+from glucoscope.operators.ingest import parse_pump
 from glucoscope.operators.sequence import ordered_rank
 from glucoscope.plans.time_in_range import load_pump, load_readings
 from glucoscope.runtime import output_root
@@ -129,8 +130,12 @@ def daily_insulin_carbs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def marker_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Subjects whose automatic-mode marker is missing or has look-alike texts."""
-    return pump_stats.marker_audit(read_table(spark, source_dir, "patients"), load_pump(spark, source_dir))
+    """Subjects whose automatic-mode marker is missing or has look-alike texts.
+
+    Works on raw lines: copies of an event agree on its alarm, and events are counted by id, also those
+    whose time cannot be read.
+    """
+    return pump_stats.marker_audit(read_table(spark, source_dir, "patients"), parse_pump(read_pump_raw(spark, source_dir)))
 
 
 def patient_directory(spark: SparkSession, source_dir: str) -> DataFrame:

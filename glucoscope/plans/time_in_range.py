@@ -28,15 +28,20 @@ def load_pump(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.pump_events(read_pump_raw(spark, source_dir))
 
 
-def load_switches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Switch times from the marker lines only.
+def marker_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Switch time and number of markers, from the marker lines only; no time if none of a subject's is readable.
 
     Copies of an event agree on the alarm text, so filtering raw lines on the
     exact marker before deduplication gives the same events, and the filter
     is pushed into the Parquet scan.
     """
     raw = read_pump_raw(spark, source_dir).filter(F.col("alarm") == F.lit(AUTO_MODE_MARKER))
-    return modes.first_marker_time(ingest.parse_pump(raw).filter(F.col("ts").isNotNull()))
+    return modes.first_marker_time(ingest.parse_pump(raw))
+
+
+def load_switches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known switch times."""
+    return marker_times(spark, source_dir).filter(F.col("switch_ts").isNotNull())
 
 
 def load_meal_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def day_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def auto_mode_switch_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each subject's pump first entered automatic mode."""
-    return load_switches(spark, source_dir).select("subject_id", "switch_ts", "marker_events")
+    return marker_times(spark, source_dir).select("subject_id", "switch_ts", "marker_events")
 
 
 def mode_split_readings(spark: SparkSession, source_dir: str) -> DataFrame:

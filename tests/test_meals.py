@@ -75,7 +75,7 @@ def test_imputation_fills_across_meals_then_backward(spark):
     ml = spark.createDataFrame(
         [(10 + m, _at(8 + 3 * m), _at(8 + 3 * m).date()) for m in range(4)],
         "event_id long, meal_ts timestamp_ntz, meal_day date")
-    out = impute.imputed_windows(usable, ml)
+    out = impute.imputed_windows(usable, usable.select("subject_id", "event_id").distinct(), ml)
     got = {(r.event_id, r.pos): r.glucose for r in out.collect()}
     want = [[100, 100, None], [10, 110, 30], [25, 120, 60], [40, 130, 60]]
     for m, row in enumerate(want):
@@ -87,6 +87,18 @@ def test_imputation_fills_across_meals_then_backward(spark):
     assert stats[13].peak_ratio == pytest.approx(3.25)
 
 
+def test_a_kept_meal_stays_when_all_its_readings_lie_in_dropped_positions(spark):
+    """Eight meals keep enough values; the last one's are where no other meal has any."""
+    cells = [(1, m, p, 100.0 + m) for m in range(7) for p in range(6)] + [(1, 7, p, 90.0) for p in range(10, 16)]
+    cells = spark.createDataFrame(cells, "subject_id long, event_id long, pos int, glucose double")
+    shape = spark.createDataFrame([(1, 8, 16)], "subject_id long, n_meals long, width int")
+    ml = spark.createDataFrame(
+        [(m, _at(1 + 2 * m), _at(1 + 2 * m).date()) for m in range(8)], "event_id long, meal_ts timestamp_ntz, meal_day date")
+    out = impute.imputed_windows(impute.usable_windows(cells, shape), impute.kept_meals(cells, shape), ml).collect()
+    assert len(out) == 48
+    assert {r.glucose for r in out if r.event_id == 7} == {106.0}
+
+
 def test_carb_bins_are_right_closed(spark):
     df = spark.createDataFrame([(float(v),) for v in (23, 23.5, 43, 63, 83, 103, 104)], "carbs double")
     assert [r.b for r in df.select(features.bin_amounts("carbs").alias("b")).collect()] == [0, 1, 1, 2, 3, 4, 5]
