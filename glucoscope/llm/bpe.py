@@ -8,7 +8,6 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -191,24 +190,31 @@ class Codec:
         yield state.decode(b"", True)
 
 
-@lru_cache(maxsize=2)
-def codec(definition: str) -> Codec:
-    """The codec of a vocabulary file's text, built once in each process."""
-    return Codec(definition)
-
-
 def read_definition(tokenizer_dir: str | None = None, file: str = TOKENIZER_FILE) -> str:
     """The text of a vocabulary file; the folder defaults to the one that TOKENIZER_DIR names."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as source:
         return source.read()
 
 
+def _codec_of_task(docs: DataFrame, definition: str) -> Callable[[], Codec]:
+    """Builds the codec once in each task, and lets its remembered words go with the task."""
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    built: list[Codec] = []
+
+    def get() -> Codec:
+        if not built:
+            built.append(Codec(shared.value))
+        return built[0]
+
+    return get
+
+
 def with_tokens(docs: DataFrame, definition: str) -> DataFrame:
     """``docs`` with ``tokens``, the token ids of each whole text; a null text has an empty list."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    own_codec = _codec_of_task(docs, definition)
 
     def encode(texts: pa.Array) -> list:
-        own = codec(shared.value)
+        own = own_codec()
         return [pa.array([np.array(own.encode(text), np.int32) for text in texts.to_pylist()], pa.list_(pa.int32()))]
 
     return with_text_columns(docs, "text", "tokens array<int>", encode)
@@ -216,10 +222,10 @@ def with_tokens(docs: DataFrame, definition: str) -> DataFrame:
 
 def with_round_trip(docs: DataFrame, definition: str) -> DataFrame:
     """``docs`` without their texts, with the number of tokens and digests of the ids and of the decoded ids."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    own_codec = _codec_of_task(docs, definition)
 
     def measure(texts: pa.Array) -> list:
-        own, rows = codec(shared.value), []
+        own, rows = own_codec(), []
         for text in texts:
             ids = own.encode(text.as_py())
             written = " ".join(map(own.numbers.__getitem__, ids))

@@ -108,22 +108,12 @@ def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
     return cut_lineage(texts.join(ids, "doc_id", "left_semi"))
 
 
-def _alone_shares(texts: DataFrame) -> DataFrame:
-    """``(node, alone)``: the share of a text's weight in shingles that none of the other texts has."""
-
-    def spread(batches):
-        for batch in batches:
-            for part in slices(batch, "text", 1 << 21, 256):
-                rows, shingles, weights = weighted_shingles(part.column("text"))
-                shares = weights / np.bincount(rows, weights, part.num_rows)[rows]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(rows)), pa.array(shingles.view(np.int64)), pa.array(shares)],
-                    names=["node", "shingle", "share"],
-                )
-
-    spread_out = texts.select("doc_id", "text").mapInArrow(spread, "node long, shingle long, share double")
-    once = spread_out.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"), F.sum("share").alias("share"))
-    return once.filter("node = last").groupBy("node").agg(F.sum("share").alias("alone"))
+def _shingle_sets(texts: pa.Array) -> list:
+    """The distinct shingles of each text, and their total weight."""
+    rows, shingles, weights = weighted_shingles(texts)
+    offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
+    sets = pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles.view(np.int64)))
+    return [sets, np.bincount(rows, weights, len(texts))]
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -211,20 +201,24 @@ def _unlinked_pairs(grouped: DataFrame, nodes: DataFrame, texts: DataFrame) -> D
     """Pairs in a common bucket, neither of them its head, that may be similar and are in different classes so far.
 
     Members that nobody in their buckets resembles by the short sketch drop out first. The others are
-    compared by all registers, each pair in the first band that it shares. With shares a and b of their
-    weights in shingles that no other of these texts has, a pair's probability Jaccard is at most
-    (1 - a)(1 - b) / (1 - ab), which rules out most pairs just below the limit.
+    compared by all registers, each pair in the first band that it shares, and then by their shingles. If
+    shares a and b of the two weights lie in shingles that the other text lacks, the probability Jaccard is
+    at most (1 - a)(1 - b) / (1 - ab), so pairs just below the limit never leave the join.
     """
     apart = cut_lineage(grouped.filter("label <> head_label").alias("x").join(grouped.alias("y"), _may_link(), "left_semi"))
     others = cut_lineage(grouped.alias("x").join(apart.alias("y"), _may_link(), "left_semi"))
     ids = apart.select("node").union(others.select("node")).distinct()
-    alone = _alone_shares(_texts_of(ids.withColumnRenamed("node", "doc_id"), texts))
-    whole = nodes.join(ids, "node", "left_semi").join(alone, "node", "left")
-    whole = cut_lineage(whole.select("node", "registers", "bands", F.coalesce("alone", F.lit(0.0)).alias("alone")))
+    sets = with_text_columns(
+        _texts_of(ids.withColumnRenamed("node", "doc_id"), texts), "text", "shingles array<long>, weight double",
+        _shingle_sets, drop_text=True,
+    ).withColumnRenamed("doc_id", "node")
+    whole = cut_lineage(nodes.select("node", "registers", "bands").join(sets, "node"))
     left, right = (side.select("band", "node", "label").join(whole, "node") for side in (apart, others))
-    possible = F.expr(f"(1 - x.alone) * (1 - y.alone) >= {SIMILARITY} * (1 - x.alone * y.alone) - 1e-9")
-    same = F.expr("x.band = y.band AND x.label <> y.label") & possible & _registers_alike("x", "y")
-    return _pairs(left.alias("x").join(right.alias("y"), same & F.expr("array_intersect(x.bands, y.bands)[0] = x.band")))
+    once = F.expr("array_intersect(x.bands, y.bands)[0] = x.band")
+    missing = [f"((size({s}.shingles) - size(array_intersect(x.shingles, y.shingles))) / {s}.weight)" for s in ("x", "y")]
+    possible = F.expr("(1 - {0}) * (1 - {1}) >= {2} * (1 - {0} * {1}) - 1e-9".format(*missing, SIMILARITY))
+    same = F.expr("x.band = y.band AND x.label <> y.label") & _registers_alike("x", "y") & once & possible
+    return _pairs(left.alias("x").join(right.alias("y"), same))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:

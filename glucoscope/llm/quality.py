@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from glucoscope.llm.sampling import bounded_sample, fit_in_task, labelled_texts
 from glucoscope.llm.text import gram_counts, with_text_columns
 
-BUCKETS = 4096
+BUCKETS = 2048
 ORDER = 3
-MAX_ROWS = 4_000
+MAX_ROWS = 3_000
 KEEP_AT = 0.7
 
 

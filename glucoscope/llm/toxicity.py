@@ -13,7 +13,7 @@ from glucoscope.llm.sampling import fit_in_task, labelled_texts
 from glucoscope.llm.text import NOT_ALPHANUMERIC, combine, with_text_columns, word_hashes
 
 BUCKET_BITS = 20
-MAX_LABELLED_ROWS = 12_000
+MAX_LABELLED_ROWS = 10_000
 TOXIC_AT = 0.5
 
 

@@ -12,7 +12,7 @@ from glucoscope.llm import bpe, contamination, near_duplicates, token_counts, to
 
 
 def test_encoding_equals_the_tokenizers_library(spark, data_root):
-    own = bpe.codec(bpe.read_definition())
+    own = bpe.Codec(bpe.read_definition())
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
     rng = random.Random(0)
     texts = [row.text for row in spark.read.parquet(f"{data_root}/odd/documents.parquet").select("text").collect()][:300]
@@ -39,7 +39,7 @@ def test_transducer_equals_merging_the_whole_stream():
 
 
 def test_text_streams_back():
-    own = bpe.codec(bpe.read_definition())
+    own = bpe.Codec(bpe.read_definition())
     assert "".join(own.stream_text(own.encode("Hello Wörld 日本 🙂"))) == "hello wörld 日本 🙂 "
 
 
