@@ -14,6 +14,8 @@ NEIGHBOURS = 5
 BLOCK_ROWS, CHUNK_ROWS, AT_ONCE = 8192, 1024, 128
 #: Once so few rows can still qualify, their scores are completed.
 FEW = 64
+#: The lists are read in so many equal parts, with the bounds renewed after each.
+READS = 8
 
 
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
@@ -32,13 +34,14 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
     up, down = np.maximum(queries, 0), np.minimum(queries, 0)
     own = query_ids[:, None] == ids[None, :]
     waiting = np.arange(len(queries))
-    for step in range(1, 17):
-        depth = max(1, count * step // 16)
+    for step in range(1, READS + 1):
+        depth = max(1, count * step // READS)
         top, bottom = ranks < depth, ranks >= count - depth
-        seen = up[waiting] @ (rows * top).T + down[waiting] @ (rows * bottom).T
-        unread_top, unread_bottom = (~top).astype(float), (~bottom).astype(float)
-        upper = seen + (up[waiting] * ordered[depth - 1]) @ unread_top.T + (down[waiting] * ordered[count - depth]) @ unread_bottom.T
-        lower = seen + (up[waiting] * ordered[-1]) @ unread_top.T + (down[waiting] * ordered[0]) @ unread_bottom.T
+        bound = lambda unread_up, unread_down: (
+            up[waiting] @ np.where(top, rows, unread_up).T + down[waiting] @ np.where(bottom, rows, unread_down).T
+        )
+        upper = bound(ordered[depth - 1], ordered[count - depth])
+        lower = bound(ordered[-1], ordered[0])
         lower[own[waiting]] = upper[own[waiting]] = -np.inf
         bar = np.partition(lower, -k, axis=1)[:, -k] if count > k else np.full(len(waiting), -np.inf)
         open_rows = (upper >= bar[:, None]) & ~own[waiting]
