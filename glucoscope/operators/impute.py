@@ -60,14 +60,14 @@ def dense_grid(usable: DataFrame, kept: DataFrame, meals: DataFrame) -> DataFram
     The kept positions of a subject are at most one window long, so they are
     collected into one small array per subject and exploded onto each meal.
     """
-    ranked = kept.join(meals.select("event_id", "meal_ts", "meal_day"), "event_id")
+    ranked = kept.join(meals.select("subject_id", "event_id", "meal_ts", "meal_day"), ["subject_id", "event_id"])
     # The rank of a kept meal among its subject's kept meals, by time.
     ranked = ordered_rank(ranked, ["subject_id"], "meal_day", ["meal_ts", "event_id"], "meal_rank")
     positions = usable.groupBy("subject_id").agg(F.array_sort(F.collect_set("pos")).alias("_positions"))
     grid = ranked.join(positions, "subject_id").select(
         "subject_id", "event_id", "meal_ts", "meal_day", "meal_rank", F.explode("_positions").alias("pos")
     )
-    return grid.join(usable.select("event_id", "pos", "glucose"), ["event_id", "pos"], "left")
+    return grid.join(usable.select("subject_id", "event_id", "pos", "glucose"), ["subject_id", "event_id", "pos"], "left")
 
 
 def interpolate_across_meals(grid: DataFrame, along: str = "meals") -> DataFrame:
@@ -97,7 +97,7 @@ def interpolate_across_meals(grid: DataFrame, along: str = "meals") -> DataFrame
 def backfill_within_meal(grid: DataFrame) -> DataFrame:
     """A remaining null takes the meal's next non-null value by position; trailing nulls stay."""
     w = (
-        Window.partitionBy("event_id").orderBy(F.col("pos").desc())
+        Window.partitionBy("subject_id", "event_id").orderBy(F.col("pos").desc())
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     return grid.withColumn("glucose", F.last("glucose", ignorenulls=True).over(w))

@@ -112,7 +112,7 @@ def window_shape(isolated: DataFrame, cells: DataFrame) -> DataFrame:
 
 def window_matrix(isolated: DataFrame, cells: DataFrame, shape: DataFrame) -> DataFrame:
     """One null-padded glucose vector of the subject's width per isolated meal."""
-    per_meal = cells.groupBy("event_id").agg(
+    per_meal = cells.groupBy("subject_id", "event_id").agg(
         F.map_from_entries(F.collect_list(F.struct("pos", "glucose"))).alias("_cells")
     )
     width = F.col("width")
@@ -120,7 +120,7 @@ def window_matrix(isolated: DataFrame, cells: DataFrame, shape: DataFrame) -> Da
     return (
         isolated.select("subject_id", "event_id", "meal_ts")
         .join(shape.select("subject_id", "width"), "subject_id")
-        .join(per_meal, "event_id", "left")
+        .join(per_meal, ["subject_id", "event_id"], "left")
         .select(
             "subject_id", "event_id", "meal_ts",
             F.transform(positions, lambda i: F.try_element_at(F.col("_cells"), i)).alias("values"),
@@ -155,14 +155,14 @@ def postprandial_response(
     near = m.join(r, ["subject_id", "_bucket"]).filter((F.col("ts") >= F.col("_lo")) & (F.col("ts") <= F.col("_hi")))
     pre = F.col("ts") <= F.col("meal_ts")
     post = F.col("ts") > F.col("meal_ts")
-    stats = near.groupBy("event_id").agg(
+    stats = near.groupBy("subject_id", "event_id").agg(
         F.max_by("glucose", F.when(pre, F.struct("ts", "reading_id"))).alias("baseline"),
         F.max(F.when(post, F.col("glucose"))).alias("peak"),
         F.min_by("ts", F.when(post, F.struct(-F.col("glucose"), F.col("ts")))).alias("_peak_ts"),
     )
     return (
         isolated.select("subject_id", "event_id", "meal_ts", "carbs")
-        .join(stats, "event_id", "left")
+        .join(stats, ["subject_id", "event_id"], "left")
         .select(
             "subject_id", "event_id", "carbs", "baseline", "peak",
             (seconds_between("meal_ts", "_peak_ts") / F.lit(60.0)).alias("peak_minutes"),

@@ -1,4 +1,4 @@
-"""Pump-log reports: alarms, daily insulin and carbs, and the automatic-mode marker audit."""
+"""Pump-log reports: alarms, daily insulin and carbs, basal and bolus shares, and the automatic-mode marker audit."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from glucoscope.config import AUTO_MODE_MARKER
 from glucoscope.functions.labels import collapse_blanks, upper_trim
+from glucoscope.functions.timeparse import epoch_seconds
+from glucoscope.operators.sequence import carry_last
 
 
 def alarm_summary(pump: DataFrame) -> DataFrame:
@@ -32,6 +34,42 @@ def daily_insulin_carbs(pump: DataFrame) -> DataFrame:
     )
 
 
+def total_daily_insulin(pump: DataFrame) -> DataFrame:
+    """Per subject and calendar day of the log: hours with a known basal rate, basal and bolus units, and the basal share.
+
+    A basal rate holds until the subject's next one, the last one until the end of the subject's log. Of rates set
+    at the same time the one with the highest event_id counts.
+    """
+    set_rate = (F.col("event_type") == "BASAL") & F.col("basal_rate").isNotNull()
+    rates = pump.filter(set_rate).groupBy("subject_id", "day", "ts").agg(F.max_by("basal_rate", "event_id").alias("rate"))
+    daily = pump.groupBy("subject_id", "day").agg(F.sum("bolus").alias("_bolus"), F.max("ts").alias("_last"))
+    logs = daily.groupBy("subject_id").agg(
+        F.min("day").alias("_from"), F.max("day").alias("_to"), F.max("_last").alias("_log_end")
+    )
+    spans = carry_last(rates, ["subject_id"], "day", ["ts"], F.col("ts"), "_next", backward=True).join(logs, "subject_id")
+    until = F.coalesce("_next", "_log_end")
+    midnight = F.unix_date("day").cast("long") * 86400
+    seconds = F.least(F.col("_until"), midnight + 86400) - F.greatest(F.col("_since"), midnight)
+    basal = (
+        spans.select(
+            "subject_id", "rate", epoch_seconds("ts").alias("_since"), epoch_seconds(until).alias("_until"),
+            F.explode(F.sequence(F.col("day"), F.to_date(until))).alias("day"),
+        )
+        .withColumn("_seconds", seconds).filter("_seconds > 0").groupBy("subject_id", "day")
+        .agg((F.sum("_seconds") / 3600).alias("_hours"), (F.sum(F.col("rate") * F.col("_seconds")) / 3600).alias("basal_units"))
+    )
+    days = logs.select("subject_id", F.explode(F.sequence("_from", "_to")).alias("day"))
+    total = F.col("basal_units") + F.col("bolus_units")
+    return (
+        days.join(basal, ["subject_id", "day"], "left").join(daily, ["subject_id", "day"], "left")
+        .withColumns({"basal_hours": F.coalesce("_hours", F.lit(0.0)), "bolus_units": F.coalesce("_bolus", F.lit(0.0))})
+        .select(
+            "subject_id", "day", "basal_hours", "basal_units", "bolus_units", total.alias("total_units"),
+            F.try_divide(100 * F.col("basal_units"), total).alias("basal_pct"),
+        )
+    )
+
+
 def marker_audit(patients: DataFrame, pump: DataFrame, marker: str = AUTO_MODE_MARKER) -> DataFrame:
     """Per patient: exact automatic-mode markers, look-alike texts and a status.
 

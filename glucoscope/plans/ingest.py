@@ -98,8 +98,10 @@ def report_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     1-based line number in that order.
     """
     mode_order = F.when(F.col("mode") == "manual", 0).otherwise(1)
-    path = sinks.new_version_path(output_root(spark), "time_in_range_csv")
+    root = output_root(spark)
+    path = sinks.new_version_path(root, "time_in_range_csv")
     csv_io.write_report_csv(time_in_range_frame(spark, source_dir), path, [F.col("subject_id"), mode_order])
+    sinks.announce(spark, root, "time_in_range_csv", path)
     back = csv_io.read_report_csv(spark, path, REPORT_SCHEMA).withColumn("_mode_order", mode_order)
     numbered = global_index(back, ["subject_id", "_mode_order"], "line_no")
     return numbered.select((F.col("line_no") + 1).alias("line_no"), "subject_id", "mode", *REPORT_COLUMNS)

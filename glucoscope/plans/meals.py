@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucoscope.operators import features, impute, meals, modes
-from glucoscope.plans.time_in_range import load_meal_lines, load_pump, load_readings, load_switches
+from glucoscope.plans.time_in_range import load_device_csv, load_meal_lines, load_pump, load_readings, load_switches
 from glucoscope.runtime import cut_lineage, output_root
 from glucoscope.sources import sinks
 
@@ -120,7 +120,7 @@ def feature_table(readings: DataFrame, pump: DataFrame) -> DataFrame:
     st = stages_from(readings, pump)
     stats = features.window_stats(_imputed_from(st, "meals"))
     return (
-        stats.join(st.isolated.select("event_id", "meal_ts", "carbs"), "event_id")
+        stats.join(st.isolated.select("subject_id", "event_id", "meal_ts", "carbs"), ["subject_id", "event_id"])
         .withColumn("bin", features.bin_amounts("carbs"))
         .select("subject_id", "event_id", "meal_ts", "carbs", "mean_glucose", "peak_ratio", "bin")
     )
@@ -137,6 +137,11 @@ def meal_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return sinks.read_published(spark, path)
 
 
+def meal_features_from_csv(spark: SparkSession, sensor_path: str, pump_path: str) -> DataFrame:
+    """The meal features from headered device CSV exports, as ``time_in_range_from_csv`` reads them."""
+    return feature_table(*load_device_csv(spark, sensor_path, pump_path)).drop("event_id")
+
+
 def feature_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clustering input: meal features with both features present (materialised by the caller)."""
     feats = meal_features_frame(spark, source_dir)
@@ -163,7 +168,7 @@ def meal_response_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     rise = meals.postprandial_response(meals.isolated_meals(meals.meal_events(pump)), readings)
     split = modes.split_by_mode(feats.withColumnRenamed("meal_ts", "ts"), load_switches(spark, source_dir))
     return (
-        split.join(rise.select("event_id", "rise"), "event_id", "left")
+        split.join(rise.select("subject_id", "event_id", "rise"), ["subject_id", "event_id"], "left")
         .groupBy("subject_id", "mode")
         .agg(
             F.count(F.lit(1)).alias("meals"),

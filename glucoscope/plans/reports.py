@@ -5,10 +5,12 @@ Each job takes the folder holding the tables and returns a DataFrame.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glucoscope.operators import glucose_stats, patients, pump_stats, uploads
+from glucoscope.operators import accuracy, glucose_stats, patients, pump_stats, release, uploads
 from glucoscope.operators.ingest import parse_pump
 from glucoscope.operators.sequence import ordered_rank
 from glucoscope.plans.time_in_range import load_pump, load_readings
@@ -129,6 +131,32 @@ def daily_insulin_carbs(spark: SparkSession, source_dir: str) -> DataFrame:
     return pump_stats.daily_insulin_carbs(load_pump(spark, source_dir))
 
 
+def total_daily_insulin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per subject and day: basal and bolus insulin delivered and the basal share, to review pump settings."""
+    return pump_stats.total_daily_insulin(load_pump(spark, source_dir))
+
+
+def sensor_accuracy_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sensor model and glucose range: how far readings differ from finger-stick values taken at the same time."""
+    people = read_table(spark, source_dir, "patients")
+    return accuracy.sensor_accuracy(load_pump(spark, source_dir), load_readings(spark, source_dir), people)
+
+
+def research_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All readings without identities, published as a table and returned.
+
+    The key of the pseudonyms is drawn anew for each release and not kept, so releases cannot be linked. Rows are
+    laid out by pseudonym and time, so their order tells nothing of the source.
+    """
+    people = read_table(spark, source_dir, "patients")
+    rows = release.anonymous_readings(load_readings(spark, source_dir), people, secrets.token_hex(32))
+    order = ["pseudonym", "day_no", "second_of_day"]
+    path = sinks.publish_table(
+        rows.repartitionByRange(*order).sortWithinPartitions(*order), output_root(spark), "research_release"
+    )
+    return sinks.read_published(spark, path)
+
+
 def marker_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Subjects whose automatic-mode marker is missing or has look-alike texts.
 

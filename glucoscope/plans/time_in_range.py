@@ -106,6 +106,13 @@ def time_in_range_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return ranges.band_report_wide(covered_band_counts(load_readings(spark, source_dir), switches), switches)
 
 
+def load_device_csv(spark: SparkSession, sensor_path: str, pump_path: str) -> tuple[DataFrame, DataFrame]:
+    """Readings and pump events of device CSV exports; lines with an unreadable time are published as quarantine."""
+    bad = csv_io.unreadable_lines(spark, sensor_path).union(csv_io.unreadable_lines(spark, pump_path))
+    sinks.publish_table(bad, output_root(spark), "device_csv_quarantine")
+    return csv_io.read_sensor_csv(spark, sensor_path), csv_io.read_pump_csv(spark, pump_path)
+
+
 def time_in_range_from_csv(spark: SparkSession, sensor_path: str, pump_path: str) -> DataFrame:
     """The per-subject report from headered device CSV exports instead of Parquet tables.
 
@@ -114,7 +121,7 @@ def time_in_range_from_csv(spark: SparkSession, sensor_path: str, pump_path: str
     each with a ``subject_id=<n>`` folder per subject. One line per reading is
     assumed, as a device writes it; the rest of the job is the Parquet one.
     """
-    return band_report(csv_io.read_sensor_csv(spark, sensor_path), csv_io.read_pump_csv(spark, pump_path))
+    return band_report(*load_device_csv(spark, sensor_path, pump_path))
 
 
 def time_in_range_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,11 +22,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from glucoscope.runtime import read_if_written
+
 LOG_SCHEMA = T.StructType([
     T.StructField("batch", T.StringType()),
     T.StructField("path", T.StringType()),
@@ -45,10 +46,7 @@ class MergeLog:
 
     def commits(self) -> DataFrame:
         """One row per committed (batch, unit); empty before the first commit."""
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return read_if_written(self.spark, self.log_path, LOG_SCHEMA)
 
     def applied_units(self) -> DataFrame:
         """Units (e.g. upload ids) already applied, as a one-column DataFrame ``unit``."""
