@@ -108,9 +108,10 @@ def time_in_range_frame(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_device_csv(spark: SparkSession, sensor_path: str, pump_path: str) -> tuple[DataFrame, DataFrame]:
     """Readings and pump events of device CSV exports; lines with an unreadable time are published as quarantine."""
-    bad = csv_io.unreadable_lines(spark, sensor_path).union(csv_io.unreadable_lines(spark, pump_path))
+    sensor, pump = csv_io.sensor_lines(spark, sensor_path), csv_io.pump_lines(spark, pump_path)
+    bad = csv_io.unreadable_lines(sensor).union(csv_io.unreadable_lines(pump))
     sinks.publish_table(bad, output_root(spark), "device_csv_quarantine")
-    return csv_io.read_sensor_csv(spark, sensor_path), csv_io.read_pump_csv(spark, pump_path)
+    return csv_io.sensor_readings(sensor), csv_io.pump_events(pump)
 
 
 def time_in_range_from_csv(spark: SparkSession, sensor_path: str, pump_path: str) -> DataFrame:
