@@ -73,8 +73,8 @@ def test_imputation_fills_across_meals_then_backward(spark):
         [(1, 10 + m, p, None if v is None else float(v)) for m, row in enumerate(grid_values) for p, v in enumerate(row)],
         "subject_id long, event_id long, pos int, glucose double")
     ml = spark.createDataFrame(
-        [(10 + m, _at(8 + 3 * m), _at(8 + 3 * m).date()) for m in range(4)],
-        "event_id long, meal_ts timestamp_ntz, meal_day date")
+        [(1, 10 + m, _at(8 + 3 * m), _at(8 + 3 * m).date()) for m in range(4)],
+        "subject_id long, event_id long, meal_ts timestamp_ntz, meal_day date")
     out = impute.imputed_windows(usable, usable.select("subject_id", "event_id").distinct(), ml)
     got = {(r.event_id, r.pos): r.glucose for r in out.collect()}
     want = [[100, 100, None], [10, 110, 30], [25, 120, 60], [40, 130, 60]]
@@ -93,7 +93,7 @@ def test_a_kept_meal_stays_when_all_its_readings_lie_in_dropped_positions(spark)
     cells = spark.createDataFrame(cells, "subject_id long, event_id long, pos int, glucose double")
     shape = spark.createDataFrame([(1, 8, 16)], "subject_id long, n_meals long, width int")
     ml = spark.createDataFrame(
-        [(m, _at(1 + 2 * m), _at(1 + 2 * m).date()) for m in range(8)], "event_id long, meal_ts timestamp_ntz, meal_day date")
+        [(1, m, _at(1 + 2 * m), _at(1 + 2 * m).date()) for m in range(8)], "subject_id long, event_id long, meal_ts timestamp_ntz, meal_day date")
     out = impute.imputed_windows(impute.usable_windows(cells, shape), impute.kept_meals(cells, shape), ml).collect()
     assert len(out) == 48
     assert {r.glucose for r in out if r.event_id == 7} == {106.0}
