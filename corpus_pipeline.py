@@ -21,18 +21,29 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     return toxicity.with_toxicity(docs, model, into="_toxicity").filter(F.col("_toxicity") < toxicity.TOXIC_AT).select(docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` as a written table, each row with a key of its own in ``_row``: ids may be missing or repeated."""
+    return cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id; of rows with equal ids, one."""
-    if not docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
-        docs = docs.dropDuplicates(["doc_id"])
-    copies = near_duplicates.near_duplicate_classes(docs).filter("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, that with the smallest id; a missing id comes last."""
+    keyed = with_row_keys(docs)
+    classes = near_duplicates.near_duplicate_classes(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    members = cut_lineage(classes.withColumnRenamed("doc_id", "_row").join(keyed.select("_row", "doc_id"), "_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = members.groupBy("class_id").agg(first.alias("first")).select("first._row")
+    copies = members.join(kept, "_row", "left_anti").select("_row")
+    return keyed.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = contamination.contained_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(cut_lineage(found.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    texts = keyed.select(F.col("_row").alias("doc_id"), "text")
+    found = contamination.contained_items(texts, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    found = cut_lineage(found.select(F.col("doc_id").alias("_row")).distinct())
+    return keyed.join(found, "_row", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -159,3 +159,16 @@ def test_pipeline_keeps_columns_until_the_last_stage(spark, data_root):
         assert kept.columns == docs.columns, name
     encoded = corpus_pipeline.run(spark, tables)
     assert 0.5 * docs.count() < encoded.count() < docs.count() and "tokens" in encoded.columns
+
+
+def test_pipeline_drops_rows_only_for_their_text(spark, data_root):
+    """Made-up texts whose ids are missing or shared: copies and benchmark passages go, all other texts stay."""
+    item = spark.read.parquet(f"{data_root}/sf0.01/benchmark.parquet").filter("size(split(text, ' ')) > 8").first().text
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in ("ash", "birch", "cedar", "elm")]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[1]), (7, texts[2]), (7, texts[3]), (None, item), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    distinct = corpus_pipeline.keep_distinct(spark, docs, f"{data_root}/sf0.01")
+    want = {(None, texts[0]), (7, texts[1]), (7, texts[2]), (7, texts[3]), (None, item), (None, None)}
+    assert distinct.count() == len(want) and {tuple(row) for row in distinct.collect()} == want
+    clean = corpus_pipeline.keep_uncontaminated(spark, distinct, f"{data_root}/sf0.01")
+    assert {tuple(row) for row in clean.collect()} == want - {(None, item)}
