@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -12,79 +14,114 @@ from pyspark.sql import functions as F
 from glucoscope.llm.text import WHITE_SPACE, slices, with_text_columns, words_and_endings
 from glucoscope.runtime import cut_lineage
 
-CLASSES = 32
-#: A word that makes up at least this share of all tokens gets a unit of its own, so there are at most 256.
-UNIT_SHARE = 1 / 256
-ENDING_UNITS = 127
-#: Counts of words above this share, at most 200,000, travel to every task; the others are joined.
-KNOWN_SHARE = 1 / 200_000
+LEAST_CLASSES = 32
+#: The most frequent words, up to four for each class, are clustered first and give the others their neighbours.
+MOST_LEADING = 2048
+#: Words above this share of all tokens, at most a million, travel to every task with their class; the others are joined.
+KNOWN_SHARE = 1 / 1_000_000
+#: After all words have a class, each of so many parts of them moves once more, beside neighbours that stay.
+PARTS = 3
 END = np.uint64(0)
+#: The class of words that have none yet.
+NONE = -1
 
 
 @dataclass(frozen=True)
 class ClassModel:
     """Word classes with their statistics.
 
-    ``words`` (sorted hashes) and ``counts`` hold the frequent words, ``units`` their own unit or -1;
-    ``class_of`` maps units to classes: the end of a text, frequent words, then word endings.
+    ``words`` (sorted hashes), ``counts`` and ``labels`` hold the frequent words, ``others`` is the table
+    ``(word, n, label)`` of the rest. Words that were never seen count to the class ``unseen``.
     """
 
     words: np.ndarray
     counts: np.ndarray
-    units: np.ndarray
-    class_of: np.ndarray
+    labels: np.ndarray
+    others: DataFrame
+    unseen: int
     transitions: np.ndarray
     emission_totals: np.ndarray
     tokens: int
     distinct: int
 
 
-def _units(words: np.ndarray, endings: np.ndarray, frequent: np.ndarray, own: np.ndarray, singles: int) -> np.ndarray:
-    """The unit of each word: its own if it has one, else that of its ending."""
-    unit = 1 + singles + endings % ENDING_UNITS
-    if len(frequent) and len(words):
-        at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-        unit = np.where((frequent[at] == words) & (own[at] >= 0), own[at], unit)
-    return unit.astype(np.int64)
+def class_count(distinct: int) -> int:
+    """Number of classes for a vocabulary; it grows with the square root."""
+    return max(LEAST_CLASSES, isqrt(distinct) // 4)
+
+
+def _line(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts in order, an end after each text, and the text of each word."""
+    words, first, _ = words_and_endings(texts, WHITE_SPACE)
+    return np.insert(words, first[1:], END), np.repeat(np.arange(len(texts)), np.diff(first) + 1)
+
+
+def _places(line: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word stands in the sorted ``words``, and whether it does."""
+    at = np.minimum(np.searchsorted(words, line), len(words) - 1)
+    return at, words[at] == line
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``(word, ending, n)``: how often each word hash occurs over all texts; the end of a text is word 0."""
+    """``(word, n)``: how often each word hash occurs over all texts; the end of a text is word 0."""
 
     def count(batches):
         for batch in batches:
             for part in slices(batch, "text", 1 << 24, 1 << 14):
-                words, _, endings = words_and_endings(part.column("text"), WHITE_SPACE)
-                distinct, at, n = np.unique(words, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(distinct, END).view(np.int64)), pa.array(np.append(endings[at], 0).astype(np.int32)),
-                     pa.array(np.append(n, part.num_rows))], names=["word", "ending", "n"])
+                distinct, n = np.unique(_line(part.column("text"))[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], names=["word", "n"])
+
+    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-    parts = docs.select("text").mapInArrow(count, "word long, ending int, n long")
-    return parts.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
+def neighbour_counts(
+    docs: DataFrame, words: np.ndarray, labels: np.ndarray, classes: int, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> DataFrame:
+    """``(word, other, cell, n)``: how often ``wanted`` words stand beside each class, over all texts.
 
-def transition_counts(docs: DataFrame, frequent: np.ndarray, own: np.ndarray, singles: int) -> np.ndarray:
-    """How often each unit follows each other one over all texts; unit 0 stands before and after a text."""
-    size = 1 + singles + ENDING_UNITS
+    ``wanted`` gets words, and whether they are among ``words``. The cell is the class that follows, or ``classes`` plus the class
+    before. Two wanted neighbours outside ``words`` are the pair ``word``, ``other`` in cell -1. The rows of
+    word 0 are the class bigrams, with the first class times ``classes`` plus the second as cell.
+    """
+
+    def rows(word, other, cell, n):
+        arrays = [word.view(np.int64), other.view(np.int64), cell.astype(np.int64), n.astype(np.int64)]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], names=["word", "other", "cell", "n"])
 
     def count(batches):
-        total = np.zeros(size * size, np.int64)
+        between = np.zeros(classes * classes, np.int64)
         for batch in batches:
-            for part in slices(batch, "text"):
-                words, first, endings = words_and_endings(part.column("text"), WHITE_SPACE)
-                line = np.insert(_units(words, endings, frequent, own, singles), first[1:], 0)
-                total += np.bincount(np.append(0, line[:-1]) * size + line, minlength=len(total)) if len(line) else 0
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["cell", "n"])
-
-    cells = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    matrix = np.zeros(size * size)
+            for part in slices(batch, "text", 1 << 24, 1 << 14):
+                line, _ = _line(part.column("text"))
+                at, known = _places(line, words)
+                label = np.where(known, labels[at], NONE)
+                before, label_before, known_before = (np.append(x, y[:-1]) for x, y in ((END, line), (0, label), (True, known)))
+                left, right = wanted(line, known), wanted(before, known_before)
+                pair = left & right & ~known & ~known_before
+                both = (label >= 0) & (label_before >= 0)
+                between += np.bincount(label_before[both] * classes + label[both], minlength=len(between))
+                right, left = right & (label >= 0), left & (label_before >= 0)
+                distinct, place = np.unique(np.concatenate((before[right], line[left])), return_inverse=True)
+                cells = np.concatenate((label[right], classes + label_before[left]))
+                cells, n = np.unique(place * (2 * classes) + cells, return_counts=True)
+                yield rows(distinct[cells // (2 * classes)], np.zeros(len(n), np.uint64), cells % (2 * classes), n)
+                yield rows(before[pair], line[pair], np.full(pair.sum(), -1), np.ones(pair.sum()))
+        seen = np.flatnonzero(between)
+        yield rows(np.zeros(len(seen), np.uint64), np.zeros(len(seen), np.uint64), seen, between[seen])
+
+    found = docs.select("text").mapInArrow(count, "word long, other long, cell long, n long")
+    return cut_lineage(found.groupBy("word", "other", "cell").agg(F.sum("n").alias("n")))
+
+
+def _matrix(cells: DataFrame, rows: int, columns: int) -> np.ndarray:
+    """The matrix whose entries are ``(cell, n)``."""
+    cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    matrix = np.zeros(rows * columns)
     matrix[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return matrix.reshape(size, size)
+    return matrix.reshape(rows, columns)
 
 
-def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12) -> np.ndarray:
+def exchange(pairs: np.ndarray, classes: int = LEAST_CLASSES, sweeps: int = 12) -> np.ndarray:
     """A class for each unit by exchange clustering.
 
     Units start in classes by turns in order of frequency. Each is moved to the class that gives the
@@ -97,102 +134,180 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12) -> np.
     class_of[order] = 1 + np.arange(size - 1) % (classes - 1)
     member = np.eye(classes)[class_of]
     between = member.T @ pairs @ member
-    score = lambda b: entropy(b).sum((-2, -1)) - entropy(b.sum(-1)).sum(-1) - entropy(b.sum(-2)).sum(-1)
+    own = np.arange(classes)
     for _ in range(sweeps):
         moved = 0
         for unit in order:
-            old = class_of[unit]
-            after, before, loop = pairs[unit] @ member, pairs[:, unit] @ member, pairs[unit, unit]
-            after[old] -= loop
-            before[old] -= loop
+            old, loop = class_of[unit], pairs[unit, unit]
+            member[unit] = 0
+            after, before = pairs[unit] @ member, pairs[:, unit] @ member
             between[old] -= after
             between[:, old] -= before
             between[old, old] -= loop
-            tried = np.repeat(between[None], classes - 1, 0)
-            at = np.arange(classes - 1)
-            tried[at, at + 1] += after
-            tried[at, :, at + 1] += before
-            tried[at, at + 1, at + 1] += loop
-            gains = score(tried)
-            new = old if gains[old - 1] >= gains.max() - 1e-9 else int(gains.argmax()) + 1
-            between = tried[new - 1]
-            member[unit], class_of[unit] = np.eye(classes)[new], new
+            follows, leads = between + after, between.T + before
+            follows[own, own] += before + loop
+            leads[own, own] = between[own, own]
+            gains = (entropy(follows) - entropy(between) + entropy(leads) - entropy(between.T)).sum(1)
+            for total, added in ((between.sum(1), after.sum() + loop), (between.sum(0), before.sum() + loop)):
+                gains -= entropy(total + added) - entropy(total)
+            new = old if gains[old] >= gains[1:].max() - 1e-9 else int(gains[1:].argmax()) + 1
+            between[new] += after
+            between[:, new] += before
+            between[new, new] += loop
+            member[unit, new], class_of[unit] = 1, new
             moved += new != old
         if not moved:
             break
     return class_of
 
 
+def best_classes(beside: np.ndarray, old: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class in which each word's neighbours are likeliest.
+
+    ``beside`` has a word's counts of classes that follow, then of classes before; ``between`` are the class
+    bigrams. A word's own counts are taken out of its ``old`` class, so that they do not hold it there.
+    """
+    classes, part = len(between), 0.5
+    share = lambda n, total: np.log((np.maximum(n, 0) + part) / (np.maximum(total, 0) + part * classes))
+    follows, leads = share(between, between.sum(1, keepdims=True)), share(between, between.sum(0, keepdims=True))
+    gains = beside @ np.vstack((follows.T, leads))
+    has = np.flatnonzero(old >= 0)
+    gains[has, old[has]] = 0
+    for counts, whole in ((beside[has, :classes], between), (beside[has, classes:], between.T)):
+        rest = whole[old[has]] - counts
+        gains[has, old[has]] += (counts * share(rest, rest.sum(1, keepdims=True))).sum(1)
+    return gains[:, 1:].argmax(1) + 1
+
+
+def _moves(beside: DataFrame, words: np.ndarray, labels: np.ndarray, between: np.ndarray) -> DataFrame:
+    """``(word, label)``: the best class of each word in a table of :func:`neighbour_counts`."""
+    classes = len(between)
+
+    def choose(batches):
+        for batch in batches:
+            for low in range(0, batch.num_rows, 512):
+                part = batch.slice(low, 512)
+                cells = part.column("cells")
+                row = np.repeat(np.arange(part.num_rows), cells.value_lengths().to_numpy())
+                cell, n = (x.to_numpy() for x in cells.flatten().flatten())
+                counts = np.bincount(row * (2 * classes) + cell, n, part.num_rows * 2 * classes).reshape(-1, 2 * classes)
+                at, known = _places(part.column("word").to_numpy().view(np.uint64), words)
+                best = best_classes(counts, np.where(known, labels[at], NONE), between)
+                yield pa.RecordBatch.from_arrays([part.column("word"), pa.array(best)], names=["word", "label"])
+
+    lists = beside.filter("word <> 0 AND cell >= 0").groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("cells"))
+    return lists.mapInArrow(choose, "word long, label long")
+
+
 def fit(docs: DataFrame, counts: DataFrame) -> ClassModel:
-    """Cluster the words of ``docs`` and gather class statistics; ``counts`` is their :func:`word_counts` table."""
+    """Cluster the words of ``docs`` and gather class statistics; ``counts`` is their :func:`word_counts` table.
+
+    The leading words are clustered by exchange. All others then take the class that suits their neighbours
+    best, and the frequent ones move again, a part of them at a time.
+    """
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    known = counts.filter(F.col("n") >= max(tokens * KNOWN_SHARE, 1)).select("word", "n").toArrow()
-    words, n = known["word"].to_numpy().view(np.uint64), known["n"].to_numpy()
-    order = np.argsort(words)
-    words, n = words[order], n[order]
-    alone = (n >= tokens * UNIT_SHARE) & (words != END)
-    own = np.where(alone, np.cumsum(alone), -1)
-    own[words == END] = 0
-    singles = int(alone.sum())
-    pairs = transition_counts(docs, words[own >= 0], own[own >= 0], singles)
-    class_of = exchange(pairs)
-    member = np.eye(CLASSES)[class_of]
-    between = member.T @ pairs @ member
-    share = (between.sum(0) + 1) / (between.sum() + CLASSES)
+    frequent = (F.col("n") >= max(tokens * KNOWN_SHARE, 1)) | (F.col("word") == 0)
+    known = counts.filter(frequent).select("word", "n").toArrow()
+    words, n = np.append(known["word"].to_numpy().view(np.uint64), END), np.append(known["n"].to_numpy(), 0)
+    words, first = np.unique(words, return_index=True)
+    n, classes = n[first], class_count(distinct)
+
+    leading = 1 + np.argsort(-n[1:], kind="stable")[: min(4 * classes, MOST_LEADING)]
+    labels = np.full(len(words), NONE)
+    labels[0], labels[leading] = 0, 1 + np.arange(len(leading))
+    size, nobody = 1 + len(leading), lambda word, known: np.zeros(len(word), bool)
+    pairs = _matrix(neighbour_counts(docs, words, labels, size, nobody), size, size)
+    labels[np.append(0, leading)] = exchange(pairs, classes)
+    for part in range(-1, PARTS):
+        moving = lambda word, known, part=part: known & (word != END) & ((word % np.uint64(PARTS) == part) | (part < 0))
+        beside = neighbour_counts(docs, words, labels, classes, moving)
+        between = _matrix(beside.filter("word = 0"), classes, classes)
+        moves = _moves(beside, words, labels, between).toArrow()
+        at, _ = _places(moves["word"].to_numpy().view(np.uint64), words)
+        labels[at] = moves["label"].to_numpy()
+    unseen = int(np.bincount(labels[labels > 0], minlength=2).argmax()) or 1
+    labels[labels < 0] = unseen
+
+    beside = neighbour_counts(docs, words, labels, classes, lambda word, known: ~known)
+    between = _matrix(beside.filter("word = 0"), classes, classes)
+    others = cut_lineage(
+        counts.filter(~frequent).join(_moves(beside, words, labels, between), "word", "left")
+        .select("word", "n", F.coalesce("label", F.lit(unseen)).cast("long").alias("label"))
+    )
+    alone = beside.filter("word <> 0").join(others.select("word", "label"), "word")
+    sides = _matrix(alone.filter("cell >= 0").select((F.col("label") * 2 * classes + F.col("cell")).alias("cell"), "n"), classes, 2 * classes)
+    second = others.select(F.col("word").alias("other"), F.col("label").alias("next"))
+    both = alone.filter("cell < 0").join(second, "other").select((F.col("label") * classes + F.col("next")).alias("cell"), "n")
+    between += sides[:, :classes] + sides[:, classes:].T + _matrix(both, classes, classes)
+
+    types = np.bincount(labels[1:], minlength=classes).astype(float)
+    for row in others.groupBy("label").count().collect():
+        types[row.label] += row["count"]
+    share = (between.sum(0) + 1) / (between.sum() + classes)
     weight = 20.0
     transitions = np.log10((between + weight * share) / (between.sum(1, keepdims=True) + weight))
-    single = {int(w): int(u) for w, u in zip(words[own >= 0].view(np.int64), own[own >= 0])}
-    by_ending = counts.filter(~F.col("word").isin(list(single))).groupBy((F.col("ending") % ENDING_UNITS).alias("unit"))
-    types = np.bincount(class_of[list(single.values())], minlength=CLASSES).astype(float) if single else np.zeros(CLASSES)
-    for row in by_ending.agg(F.count(F.lit(1)).alias("n")).collect():
-        types[class_of[1 + singles + row.unit]] += row.n
-    return ClassModel(words, n, own, class_of, transitions, np.log10(between.sum(0) + types + 1), tokens, distinct)
+    return ClassModel(words, n, labels, others, unseen, transitions, np.log10(between.sum(0) + types + 1), tokens, distinct)
 
 
-def with_class_scores(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
+def with_class_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
     """``doc_id`` with token counts, the unigram base score and the class model's log10 probability of each whole text.
 
-    Frequent words are scored in the pass over the texts; the counts of the others are joined by word.
+    Frequent words are scored in the pass over the texts; the others are joined with their counts and classes.
     A null text is an empty one, of a single end token.
     """
-    singles = int((model.units > 0).sum())
+    words, counts, labels = model.words, model.counts, model.labels
+    transitions, emission_totals = model.transitions, model.emission_totals
     base_total = np.log10(model.tokens + model.distinct + 1)
 
     def score(texts: pa.Array) -> list:
         size = len(texts)
-        words, first, endings = words_and_endings(texts, WHITE_SPACE)
-        words, endings = np.insert(words, first[1:], END), np.insert(endings, first[1:], 0)
-        owner = np.repeat(np.arange(size), np.diff(first) + 1)
-        at = np.minimum(np.searchsorted(model.words, words), max(len(model.words) - 1, 0))
-        known = model.words[at] == words if len(model.words) else np.zeros(len(words), bool)
-        unit = 1 + singles + endings % ENDING_UNITS
-        if len(model.words):
-            unit = np.where(known & (model.units[at] >= 0), model.units[at], unit)
-        unit[words == END] = 0
-        label = model.class_of[unit]
-        before = np.append(model.class_of[0], label[:-1])
-        seen = np.log10(np.where(known, model.counts[at], 0) + 1) if len(model.words) else np.zeros(len(words))
-        rest = ~known & (words != END)
-        lengths = np.bincount(owner[rest], minlength=size)
-        offsets = pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32))
+        line, owner = _line(texts)
+        at, known = _places(line, words)
+        label = np.where(known, labels[at], NONE)
+        before = np.append(0, label[:-1])
+        seen = np.log10(np.where(known, counts[at], 0) + 1)
+        step = np.where((label >= 0) & (before >= 0), transitions[before, label], 0)
+        rest = np.flatnonzero(~known)
+        offsets = pa.array(np.append(0, np.cumsum(np.bincount(owner[rest], minlength=size))).astype(np.int32))
+        following = np.where(known[rest + 1], END, line[rest + 1]).view(np.int64)
+        fields = {"word": line[rest].view(np.int64), "before": before[rest], "after": label[rest + 1], "next": following}
         return [
             np.bincount(owner, minlength=size),
-            np.bincount(owner[known], minlength=size),
+            np.bincount(owner[known & (counts[at] > 0)], minlength=size),
             np.bincount(owner, seen - base_total, size),
-            np.bincount(owner, seen + model.transitions[before, label] - model.emission_totals[label], size),
-            pa.ListArray.from_arrays(offsets, pa.array(words[rest].view(np.int64))),
+            np.bincount(owner, seen + step - np.where(known, emission_totals[label], 0), size),
+            pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(x) for x in fields.values()], list(fields))),
         ]
 
+    def score_others(batches):
+        for batch in batches:
+            label, before, after, n = (batch.column(name).to_numpy() for name in ("label", "before", "after", "n"))
+            steps = np.where(before >= 0, transitions[before, label], 0) + np.where(after >= 0, transitions[label, after], 0)
+            seen = np.log10(n + 1)
+            arrays = [batch.column("_row"), pa.array((n > 0).astype(np.int64)), pa.array(seen), pa.array(seen + steps - emission_totals[label])]
+            yield pa.RecordBatch.from_arrays(arrays, names=["_row", "known", "seen", "score"])
+
     scored = cut_lineage(with_text_columns(
-        docs.select("doc_id", "text"), "text",
-        "n_tokens long, n_known long, base_score double, score double, others array<long>", score, drop_text=True,
+        docs.select("doc_id", "text", F.monotonically_increasing_id().alias("_row")), "text",
+        "n_tokens long, n_known long, base_score double, score double, "
+        "others array<struct<word: long, before: long, after: long, next: long>>", score, drop_text=True,
     ))
-    others = scored.select("doc_id", F.explode("others").alias("word")).join(counts.select("word", "n"), "word")
-    others = others.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("_seen"))
-    known, seen = F.coalesce("_known", F.lit(0)), F.coalesce("_seen", F.lit(0.0))
-    return scored.join(others, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + known).alias("n_known"), F.lit(int(model.tokens)).cast("long").alias("train_tokens"),
-        (F.col("base_score") + seen).alias("base_score"), (F.col("score") + seen).alias("score"),
+    unseen = F.lit(model.unseen).cast("long")
+    others = cut_lineage(
+        scored.select("_row", F.inline("others")).join(model.others, "word", "left")
+        .withColumns({"label": F.coalesce("label", unseen), "n": F.coalesce("n", F.lit(0))})
+    )
+    following = model.others.select(F.col("word").alias("next"), F.col("label").alias("next_label"))
+    paired = others.filter("next <> 0").join(following, "next", "left").withColumn("after", F.coalesce("next_label", unseen))
+    columns = ["_row", "label", "before", "after", "n"]
+    rest = others.filter("next = 0").select(columns).union(paired.select(columns))
+    rest = rest.mapInArrow(score_others, "_row long, known long, seen double, score double").groupBy("_row").agg(
+        F.sum("known").alias("_known"), F.sum("seen").alias("_seen"), F.sum("score").alias("_score")
+    )
+    added = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
+    return scored.join(rest, "_row", "left").select(
+        "doc_id", "n_tokens", added("n_known", "_known"), F.lit(int(model.tokens)).cast("long").alias("train_tokens"),
+        added("base_score", "_seen"), added("score", "_score"),
     ).withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
@@ -200,7 +315,7 @@ def score_corpus(docs: DataFrame, training: Column) -> DataFrame:
     """Scores of all ``docs`` under a class model learned from those for which ``training`` holds."""
     learn = docs.filter(training)
     counts = cut_lineage(word_counts(learn))
-    return with_class_scores(docs, fit(learn, counts), counts)
+    return with_class_scores(docs, fit(learn, counts))
 
 
 def class_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

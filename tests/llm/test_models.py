@@ -6,9 +6,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from glucoscope.llm import class_model, language, quality, toxicity
+from glucoscope.llm import class_model, language, quality, text, toxicity
 
 ODD = [(1, None), (2, ""), (3, "   \n"), (4, "!!! ???"), (5, "word " * 50_000), (6, "plain words"), (6, "plain words")]
 
@@ -106,3 +107,23 @@ def test_exchange_separates_word_groups():
     pairs[0, 1:] = pairs[1:, 0] = 5
     classes = class_model.exchange(pairs, classes=3)
     assert classes[0] == 0 and len(set(classes[1:11])) == 1 and len(set(classes[11:])) == 1 and classes[1] != classes[11]
+
+
+@pytest.mark.parametrize("share", [class_model.KNOWN_SHARE, 1 / 1600])
+def test_words_are_clustered_by_their_neighbours(spark, monkeypatch, share):
+    """Made-up nouns and verbs with the same endings, each too rare to lead, end in different classes."""
+    monkeypatch.setattr(class_model, "KNOWN_SHARE", share)
+    rng = np.random.default_rng(0)
+    texts = [" ".join(f"the n{a}x v{b}x now" for a, b in rng.integers(0, 400, (50, 2))) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = class_model.word_counts(docs)
+    model = class_model.fit(docs, counts)
+    label = dict(zip(model.words.view(np.int64).tolist(), model.labels.tolist()))
+    label |= {row.word: row.label for row in model.others.collect()}
+    found = []
+    for kind in "nv":
+        words = pa.array([f"{kind}{i}x" for i in range(400)])
+        found.append({label[int(word)] for word in text.word_hashes(words, text.WHITE_SPACE)[0].view(np.int64)})
+    assert not found[0] & found[1]
+    scores = class_model.with_class_scores(docs, model).toPandas()
+    assert (scores.n_known == 201).all() and (scores.score > scores.base_score).all()
