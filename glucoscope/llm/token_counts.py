@@ -4,30 +4,35 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable
 
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from glucoscope.llm.text import with_text_columns
+from glucoscope.llm.text import slices, with_text_columns
+from glucoscope.runtime import cut_lineage
 
 MODEL_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
+PASSES = 4
+#: Added to the expected count of each piece, so that none becomes impossible.
+LEAST_COUNT = 0.1
 
 
 def piece_scores(tokenizer_dir: str | None = None, file: str = MODEL_FILE) -> dict[str, float]:
-    """Log-probability of each written piece of a vocabulary file, by Zipf's law over its order.
+    """The written pieces of a vocabulary file, all with the same log-probability.
 
-    The folder defaults to the one that TOKENIZER_DIR names. Merge vocabularies hold ranks, not
-    probabilities, and are ordered from frequent to rare.
+    The folder defaults to the one that TOKENIZER_DIR names. Merge vocabularies hold no probabilities;
+    :func:`learned_scores` gathers them from texts.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], file)
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     size = model.get_piece_size()
-    total = math.log(sum(1 / rank for rank in range(1, size + 1)))
     written = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    return {model.id_to_piece(i): -math.log(rank) - total for rank, i in enumerate(written, 1)}
+    return {model.id_to_piece(i): -math.log(len(written)) for i in written}
 
 
 class PieceTable:
@@ -74,6 +79,77 @@ class PieceTable:
             before = path
         return out
 
+    def add_expected(self, word: str, n: int, into: dict[str, float]) -> None:
+        """Add how often each piece is expected in ``n`` times ``word``, over all its segmentations by their probability."""
+        path, total, steps = WORD_START + word, [0.0], [[]]
+        for end in range(1, len(path) + 1):
+            found, start = [], end - 1
+            while start >= 0:
+                piece = path[start:end]
+                score = self.endings.get(piece)
+                if score is None:
+                    break
+                if score > -math.inf:
+                    found.append((start, piece, total[start] + score))
+                start -= 1
+            if found:
+                top = max(score for _, _, score in found)
+                total.append(top + math.log(sum(math.exp(score - top) for _, _, score in found)))
+            else:
+                found = [(end - 1, None, total[-1] + len(path[end - 1].encode()) * self.byte)]
+                total.append(found[0][2])
+            steps.append(found)
+        reached = [0.0] * len(path) + [float(n)]
+        for end in range(len(path), 0, -1):
+            if reached[end]:
+                for start, piece, score in steps[end]:
+                    share = reached[end] * math.exp(score - total[end])
+                    reached[start] += share
+                    if piece is not None:
+                        into[piece] = into.get(piece, 0.0) + share
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``(word, n)``: how often each run without white space occurs over all texts."""
+
+    def count(batches):
+        for batch in batches:
+            for part in slices(batch, "text", 1 << 23, 1 << 13):
+                found = Counter()
+                for text in part.column("text").to_pylist():
+                    found.update((text or "").split())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["word", "n"]
+                )
+
+    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def learned_scores(docs: DataFrame, scores: dict[str, float], passes: int = PASSES) -> dict[str, float]:
+    """Log-probabilities of the pieces in ``scores`` by expectation maximisation over all words of ``docs``.
+
+    Each pass weighs every segmentation of each distinct word by its probability so far. A piece that no
+    word needs keeps a small share.
+    """
+    words = cut_lineage(word_counts(docs))
+    for _ in range(passes):
+        shared = docs.sparkSession.sparkContext.broadcast(scores)
+
+        def expect(batches, shared=shared):
+            table, found = PieceTable(shared.value), {}
+            for batch in batches:
+                for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist()):
+                    table.add_expected(word, n, found)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.float64())], names=["piece", "n"]
+            )
+
+        rows = words.mapInArrow(expect, "piece string, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
+        expected = {row.piece: row.n for row in rows}
+        total = math.log(sum(expected.values()) + LEAST_COUNT * len(scores))
+        scores = {piece: math.log(expected.get(piece, 0.0) + LEAST_COUNT) - total for piece in scores}
+    return scores
+
 
 def with_token_counts(docs: DataFrame, scores: dict[str, float], drop_text: bool = False) -> DataFrame:
     """``docs`` with ``n_words`` (runs without white space) and ``n_tokens`` of each whole text; null texts have none."""
@@ -95,4 +171,5 @@ def with_token_counts(docs: DataFrame, scores: dict[str, float], drop_text: bool
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of words and unigram tokens of each document."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return with_token_counts(documents.select("doc_id", "text"), piece_scores(), drop_text=True)
+    scores = learned_scores(documents, piece_scores())
+    return with_token_counts(documents.select("doc_id", "text"), scores, drop_text=True)

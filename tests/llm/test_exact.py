@@ -1,5 +1,6 @@
 """Exact operators against brute force, reference encodings and round trips."""
 
+import math
 import os
 import random
 
@@ -72,6 +73,30 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
 
 
+def test_piece_scores_follow_the_texts(spark):
+    """Made-up words: one expectation pass equals a sum over all segmentations, and frequent letters score high."""
+    start = {piece: math.log(0.125) for piece in ("▁", "e", "t", "te", "▁t", "q", "qq", "▁q")}
+    docs = spark.createDataFrame([("te e t e",), ("e te \u20ac",), (None,)], "text string")
+
+    def splits(path):
+        if not path:
+            yield []
+        for end in range(1, len(path) + 1):
+            if path[:end] in start:
+                yield from ([path[:end], *rest] for rest in splits(path[end:]))
+
+    want = dict.fromkeys(start, token_counts.LEAST_COUNT)
+    for word, n in (("te", 2), ("e", 3), ("t", 1)):
+        ways = [(way, 0.125 ** len(way)) for way in splits("▁" + word)]
+        for way, weight in ways:
+            for piece in way:
+                want[piece] += n * weight / sum(weight for _, weight in ways)
+    want["▁"] += 1
+    found = token_counts.learned_scores(docs, start, passes=1)
+    assert all(math.isclose(math.exp(found[piece]), n / sum(want.values())) for piece, n in want.items())
+    assert found["e"] > found["qq"]
+
+
 def test_contained_items_equal_brute_force(spark):
     """Made-up words; documents hold whole items, parts of them, or none."""
     rng = random.Random(2)
