@@ -63,10 +63,12 @@ def word_hashes(texts: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, np
     return words_and_endings(texts, separators)[:2]
 
 
-def words_and_endings(texts: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """As :func:`word_hashes`, and each word's last two bytes as one number."""
-    data, offsets = text_bytes(texts)
-    hashes, starts, endings, low = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], 0
+def word_blocks(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Iterator[tuple]:
+    """``(low, block, begin, end)``: runs of the bytes that split no word, with the bounds of the words inside.
+
+    ``offsets`` are the starts of the texts; a word ends with its text.
+    """
+    low = 0
     while low < len(data):
         high = min(low + BLOCK_BYTES, len(data))
         while high < len(data) and not separators[data[high]]:
@@ -79,16 +81,21 @@ def words_and_endings(texts: pa.Array, separators: np.ndarray) -> tuple[np.ndarr
         fresh[offsets[np.searchsorted(offsets, low) : np.searchsorted(offsets, high)] - low] = True
         before = np.concatenate(([False], inside[:-1]))
         after = np.concatenate((inside[1:], [False]))
-        begin = np.flatnonzero(inside & (~before | fresh[:-1]))
-        end = np.flatnonzero(inside & (~after | fresh[1:])) + 1
+        yield low, LOWER_ASCII[block], np.flatnonzero(inside & (~before | fresh[:-1])), np.flatnonzero(inside & (~after | fresh[1:])) + 1
+        low = high
+
+
+def words_and_endings(texts: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`word_hashes`, and each word's last two bytes as one number."""
+    data, offsets = text_bytes(texts)
+    hashes, starts, endings = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+    for low, block, begin, end in word_blocks(data, offsets, separators):
         power, inverse = _powers(max(2 * BLOCK_BYTES, 1 << (len(block) - 1).bit_length()))
-        block = LOWER_ASCII[block]
         endings.append(block[end - 1] * np.int32(256) + block[np.maximum(end - 2, begin)])
         sums = np.zeros(len(block) + 1, np.uint64)
         np.cumsum((block.astype(np.uint64) + np.uint64(1)) * power[: len(block)], out=sums[1:])
         hashes.append(mix((sums[end] - sums[begin]) * inverse[begin]))
         starts.append(begin + low)
-        low = high
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets), np.concatenate(endings)
 
 
