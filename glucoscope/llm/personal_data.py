@@ -60,7 +60,8 @@ LABELERS = ("form", "known", "cue", "beside")
 CONTEXT = 40
 BLOCK = 256
 ROUNDS = 12
-SLOTS = 4096
+#: Feature slots of each kind.
+SLOTS = 1024
 
 
 def running(values: Column, start: Column, add: Callable[[Column, Column], Column]) -> Column:
@@ -169,7 +170,7 @@ def slots(span: Column) -> Column:
         "left": F.right(span["before"], F.lit(1)), "right": span["after"], "votes": votes(span).cast("string"),
     }
     return F.array(*(
-        F.pmod(F.xxhash64(span["kind"], F.lit(name), value), F.lit(SLOTS)).cast("int") for name, value in parts.items()
+        (span["kind"] * SLOTS + F.pmod(F.xxhash64(F.lit(name), value), F.lit(SLOTS))).cast("int") for name, value in parts.items()
     ))
 
 
@@ -250,20 +251,23 @@ def reliabilities(patterns: DataFrame, rounds: int = ROUNDS) -> tuple[dict[int,
     return rated, chance
 
 
-def span_weights(candidates: DataFrame) -> tuple[list[float], float]:
-    """Log-odds weight of each feature slot, and the intercept, from spans weighted by their probability."""
+def span_weights(candidates: DataFrame) -> tuple[list[float], list[float]]:
+    """Log-odds weight of each feature slot, and of each kind, from spans weighted by their probability."""
     spans = candidates.select(F.inline("candidates"))
     _, chance = reliabilities(cut_lineage(spans.groupBy("kind", "votes").agg(F.count(F.lit(1)).alias("n"))))
     counted = spans.select(chance.alias("yes"), F.explode("slots").alias("slot")).groupBy("slot").agg(
         F.sum("yes").alias("yes"), F.sum(1 - F.col("yes")).alias("no")
     ).collect()
-    yes, no = (sum(row[name] for row in counted) + 1 for name in ("yes", "no"))
-    ratio, share = math.log(yes / no), yes / (yes + no)
-    weights = [0.0] * SLOTS
-    for row in counted:
-        # A slot with few spans stays near the common ratio.
-        weights[row.slot] = round(math.log((row.yes + share) / (row.no + 1 - share)) - ratio, 6)
-    return weights, round(ratio, 6)
+    weights, kinds = [0.0] * (SLOTS * len(KINDS)), []
+    for kind in range(len(KINDS)):
+        own = [row for row in counted if row.slot // SLOTS == kind]
+        yes, no = (sum(row[name] for row in own) + 1 for name in ("yes", "no"))
+        kinds.append(round(math.log(yes / no), 6))
+        for row in own:
+            # A slot with few spans stays near the common ratio.
+            share = yes / (yes + no)
+            weights[row.slot] = round(math.log((row.yes + share) / (row.no + 1 - share)) - math.log(yes / no), 6)
+    return weights, kinds
 
 
 def written(spans: Column) -> Column:
@@ -280,9 +284,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     a shorter span in it. A null text has no spans; repeated rows are kept and each judged alike.
     """
     found = cut_lineage(find_candidates(docs))
-    weights, intercept = span_weights(found)
-    table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
-    odds = lambda s: F.aggregate(s["slots"], F.lit(intercept), lambda total, slot: total + F.get(table, slot))
+    weights, first = (F.split(F.lit(",".join(map(repr, x))), ",").cast("array<double>") for x in span_weights(found))
+    odds = lambda s: F.aggregate(s["slots"], F.get(first, s["kind"]), lambda total, slot: total + F.get(weights, slot))
     accepted = F.filter("candidates", lambda s: s["strict"] | (odds(s) > 0))
     spans = F.array_sort(F.transform(accepted, lambda s: F.struct(s["kind"], s["start"], s["end"])))
     return found.select("doc_id", "strict", spans.alias("spans"))

@@ -72,7 +72,7 @@ def test_the_classifier_adds_what_strict_patterns_lose(spark):
     rows += [(500, f"{phone} 190.137.223.204 now"), (501, "order 4111111111111112 now"), (502, "write to joan(at)mail.example.com soon")]
     found = {row.doc_id: [tuple(span) for span in row.spans] for row in found_spans(spark, rows)}
     assert found[500] == [(1, 23, 38), (3, 5, 22)] and found[501] == []
-    assert found[502] == [(0, 9, 34)]
+    assert found[502] == [(0, 9, 33)]
     assert all(len(found[i]) == 2 for i in range(200)) and not any(found[300 + i] for i in range(100))
 
 
