@@ -46,9 +46,13 @@ PUMP_VALUES = [
 
 
 def _partials(parsed: DataFrame, key: str, values: list[str]) -> DataFrame:
-    """Per key: values (copies agree, so max picks the one value), earliest copy, copies, last arrival."""
+    """Per key: the values of the first copy to arrive, its export, the number of copies and the last arrival.
+
+    Each value is picked on its own, so Catalyst prunes those that a job does not use.
+    """
+    arrival = F.struct("uploaded_at", "upload_id")
     return parsed.groupBy(key).agg(
-        *[F.max(v).alias(v) for v in values],
+        *[F.min_by(v, arrival).alias(v) for v in values],
         _earliest_arrival().alias("first"),
         F.count(F.lit(1)).alias("copies"),
         F.max("uploaded_at").alias("last_arrival"),
@@ -58,7 +62,7 @@ def _partials(parsed: DataFrame, key: str, values: list[str]) -> DataFrame:
 def _merge(partials: DataFrame, key: str, values: list[str]) -> DataFrame:
     """Combine partial rows of the same key: the upsert rule, associative and commutative."""
     return partials.groupBy(key).agg(
-        *[F.max(v).alias(v) for v in values],
+        *[F.min_by(v, "first").alias(v) for v in values],
         F.min("first").alias("first"),
         F.sum("copies").cast("long").alias("copies"),
         F.max("last_arrival").alias("last_arrival"),

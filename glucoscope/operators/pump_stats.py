@@ -38,11 +38,14 @@ def total_daily_insulin(pump: DataFrame) -> DataFrame:
     """Per subject and calendar day of the log: hours with a known basal rate, basal and bolus units, and the basal share.
 
     A basal rate holds until the subject's next one, the last one until the end of the subject's log. Of rates set
-    at the same time the one with the highest event_id counts.
+    at the same time the one with the highest event_id counts. Units are summed as exact decimals, so the result
+    does not depend on the order of the rows.
     """
     set_rate = (F.col("event_type") == "BASAL") & F.col("basal_rate").isNotNull()
     rates = pump.filter(set_rate).groupBy("subject_id", "day", "ts").agg(F.max_by("basal_rate", "event_id").alias("rate"))
-    daily = pump.groupBy("subject_id", "day").agg(F.sum("bolus").alias("_bolus"), F.max("ts").alias("_last"))
+    daily = pump.groupBy("subject_id", "day").agg(
+        F.sum(F.col("bolus").cast("decimal(18,6)")).cast("double").alias("_bolus"), F.max("ts").alias("_last")
+    )
     logs = daily.groupBy("subject_id").agg(
         F.min("day").alias("_from"), F.max("day").alias("_to"), F.max("_last").alias("_log_end")
     )
@@ -56,7 +59,10 @@ def total_daily_insulin(pump: DataFrame) -> DataFrame:
             F.explode(F.sequence(F.col("day"), F.to_date(until))).alias("day"),
         )
         .withColumn("_seconds", seconds).filter("_seconds > 0").groupBy("subject_id", "day")
-        .agg((F.sum("_seconds") / 3600).alias("_hours"), (F.sum(F.col("rate") * F.col("_seconds")) / 3600).alias("basal_units"))
+        .agg(
+            (F.sum("_seconds") / 3600).alias("_hours"),
+            (F.sum(F.col("rate").cast("decimal(18,6)") * F.col("_seconds").cast("int")).cast("double") / 3600).alias("basal_units"),
+        )
     )
     days = logs.select("subject_id", F.explode(F.sequence("_from", "_to")).alias("day"))
     total = F.col("basal_units") + F.col("bolus_units")

@@ -12,27 +12,25 @@ _PARSE = """
         AND regexp_full_match({t}, '\\d{{1,2}}:\\d{{1,2}}:\\d{{1,2}}')
        THEN try_strptime({d} || ' ' || {t}, '%m/%d/%Y %H:%M:%S') END"""
 
+#: Of repeated lines the first to arrive counts.
+_FIRST = "QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY uploaded_at, upload_id) = 1"
+_NUMBER = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
 PUMP_CTE = f"""
 pump AS (
   SELECT * FROM (
-    SELECT event_id, max(subject_id) AS subject_id, max(clinic_id) AS clinic_id,
-           max({_PARSE.format(d='event_date', t='event_time')}) AS ts,
-           max(event_type) AS event_type, max(alarm) AS alarm,
-           max(CASE WHEN isnan(bwz_carb_input) THEN NULL ELSE bwz_carb_input END) AS carbs,
-           max(CASE WHEN isnan(bolus_volume_delivered) THEN NULL ELSE bolus_volume_delivered END) AS bolus,
-           max(CASE WHEN isnan(basal_rate) THEN NULL ELSE basal_rate END) AS basal_rate,
-           max(CASE WHEN isnan(bg_input) THEN NULL ELSE bg_input END) AS bg_input
-    FROM pump_events GROUP BY event_id) WHERE ts IS NOT NULL
+    SELECT event_id, subject_id, clinic_id, {_PARSE.format(d='event_date', t='event_time')} AS ts, event_type, alarm,
+           {_NUMBER.format(c='bwz_carb_input')} AS carbs, {_NUMBER.format(c='bolus_volume_delivered')} AS bolus,
+           {_NUMBER.format(c='basal_rate')} AS basal_rate, {_NUMBER.format(c='bg_input')} AS bg_input
+    FROM pump_events {_FIRST.format(key='event_id')}) WHERE ts IS NOT NULL
 )"""
 
 READINGS_CTE = f"""
 readings AS (
   SELECT * FROM (
-    SELECT reading_id, max(subject_id) AS subject_id, max(clinic_id) AS clinic_id,
-           max({_PARSE.format(d='reading_date', t='reading_time')}) AS ts,
-           max(CASE WHEN isnan(sensor_glucose) THEN NULL ELSE sensor_glucose END) AS glucose,
-           max(sensor_serial) AS sensor_serial
-    FROM cgm_readings GROUP BY reading_id) WHERE ts IS NOT NULL
+    SELECT reading_id, subject_id, clinic_id, {_PARSE.format(d='reading_date', t='reading_time')} AS ts,
+           {_NUMBER.format(c='sensor_glucose')} AS glucose, sensor_serial
+    FROM cgm_readings {_FIRST.format(key='reading_id')}) WHERE ts IS NOT NULL
 )"""
 
 MEALS_CTE = f"""{PUMP_CTE},

@@ -16,10 +16,10 @@ spans AS (SELECT subject_id, rate, ts AS since,
 days AS (SELECT subject_id, CAST(unnest(generate_series(date_trunc('day', first_ts), date_trunc('day', last_ts),
                                                         INTERVAL 1 DAY)) AS DATE) AS day FROM ends),
 basal AS (SELECT d.subject_id, d.day, sum({_SECONDS}) / 3600.0 AS basal_hours,
-                 sum(s.rate * ({_SECONDS})) / 3600.0 AS basal_units
+                 CAST(sum(CAST(s.rate AS DECIMAL(18,6)) * CAST({_SECONDS} AS INTEGER)) AS DOUBLE) / 3600.0 AS basal_units
           FROM days d JOIN spans s ON s.subject_id = d.subject_id AND s.since < d.day + INTERVAL 1 DAY AND s.until > d.day
           GROUP BY d.subject_id, d.day),
-boluses AS (SELECT subject_id, CAST(ts AS DATE) AS day, sum(bolus) AS units FROM pump GROUP BY ALL)
+boluses AS (SELECT subject_id, CAST(ts AS DATE) AS day, CAST(sum(CAST(bolus AS DECIMAL(18,6))) AS DOUBLE) AS units FROM pump GROUP BY ALL)
 SELECT d.subject_id, d.day, coalesce(b.basal_hours, 0) AS basal_hours, b.basal_units,
        coalesce(x.units, 0) AS bolus_units, b.basal_units + coalesce(x.units, 0) AS total_units,
        100 * b.basal_units / nullif(b.basal_units + coalesce(x.units, 0), 0) AS basal_pct

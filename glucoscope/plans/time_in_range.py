@@ -50,9 +50,12 @@ def load_meal_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def covered_band_counts(readings: DataFrame, switches: DataFrame) -> DataFrame:
-    """Wide daily counts of the covered (subject, mode, day) groups."""
-    split = modes.split_by_mode(quality.drop_days_with_nulls(readings), switches)
-    return ranges.covered_days(ranges.daily_band_counts(split))
+    """Wide daily counts of the covered (subject, mode, day) groups.
+
+    Readings are counted first; the null gate then works on the counts, at most two rows a day.
+    """
+    daily = ranges.daily_band_counts(modes.split_by_mode(readings, switches))
+    return ranges.covered_days(quality.drop_counts_with_nulls(daily))
 
 
 def day_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,10 +76,8 @@ def mode_split_readings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readings per subject, mode and day after the null gate, and whether the day is covered."""
-    split = modes.split_by_mode(
-        quality.drop_days_with_nulls(load_readings(spark, source_dir)), load_switches(spark, source_dir)
-    )
-    return quality.daily_coverage(split).select("subject_id", "mode", "day", "readings", "covered")
+    split = modes.split_by_mode(load_readings(spark, source_dir), load_switches(spark, source_dir))
+    return quality.drop_counts_with_nulls(quality.daily_coverage(split)).select("subject_id", "mode", "day", "readings", "covered")
 
 
 def daily_time_in_band(spark: SparkSession, source_dir: str) -> DataFrame:
