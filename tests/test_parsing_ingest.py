@@ -60,3 +60,18 @@ def test_partials_merge_in_any_grouping_equals_full_rebuild(spark):
         merged = merged.unionByName(p)
     by_upload = ingest.merge_reading_partials(merged).select(*ingest.READING_COLUMNS)
     assert sorted(by_upload.collect()) == full
+
+
+def test_the_first_copy_to_arrive_counts(spark):
+    """Made-up copies that differ: the earliest upload wins in every order, also when its value is missing."""
+    lines = [(1, 7, "2024-01-03", float("nan")), (1, 8, "2024-01-05", 167.0), (2, 9, "2024-01-04", 90.0), (2, 5, "2024-01-04", 80.0)]
+    rows = spark.createDataFrame(lines, "reading_id long, upload_id long, uploaded_at string, sensor_glucose double").selectExpr(
+        "reading_id", "upload_id", "cast(uploaded_at AS timestamp_ntz) AS uploaded_at", "sensor_glucose", "1L AS subject_id",
+        "1L AS clinic_id", "'1/2/2024' AS reading_date", "'8:00:00' AS reading_time", "1.0D AS isig_value", "'s' AS sensor_serial")
+    want = {1: (None, 7), 2: (80.0, 5)}
+    value = lambda table: {r.reading_id: (r.glucose, r.first_upload_id) for r in table.collect()}
+    for ascending in (True, False):
+        assert value(ingest.clean_readings(rows.orderBy("uploaded_at", ascending=ascending))) == want
+    parts = [ingest.reading_partials(rows.filter(rows.upload_id == i)) for i in (9, 8, 7, 5)]
+    merged = parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+    assert value(ingest.merge_reading_partials(merged)) == want
