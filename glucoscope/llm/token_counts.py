@@ -78,9 +78,11 @@ class PieceTable:
             out[word] = tokens[-1]
             before = path
         return out
-
     def add_expected(self, word: str, n: int, into: dict[str, float]) -> None:
-        """Add how often each piece is expected in ``n`` times ``word``, over all its segmentations by their probability."""
+        """Add how often each piece is expected in ``n`` times ``word``, over all its segmentations by their probability.
+
+        Works with logarithms, for words of any length.
+        """
         path, total, steps = WORD_START + word, [0.0], [[]]
         for end in range(1, len(path) + 1):
             found, start = [], end - 1
@@ -109,6 +111,66 @@ class PieceTable:
                         into[piece] = into.get(piece, 0.0) + share
 
 
+class ExpectedCounts:
+    """How often each piece is expected in counted words, over all segmentations by their probability.
+
+    Words come in order, so they visit their trie depth first. A node's forward probability is computed once
+    for all words below it. When the visit leaves a node, all words below have passed their share back to
+    it, and its own total goes back to the nodes before its pieces, again once for all of them.
+    """
+
+    #: Keeps the products of a word of up to ``LONGEST`` characters within the number range; it cancels out.
+    LIFT, LONGEST = 4.0, 64
+    def __init__(self, table: PieceTable):
+        weight = lambda piece, score: math.exp(score + self.LIFT * len(piece)) if score > -math.inf else 0.0
+        self.endings = {piece: weight(piece, score) for piece, score in table.endings.items()}
+        self.table, self.byte = table, table.byte
+        self.found: dict[str, float] = {}
+        self.path, self.forward, self.back, self.steps = "", [1.0], [0.0], [[]]
+
+    def leave(self, depth: int) -> None:
+        """Pass back what the nodes below ``depth`` have gathered, the deepest first."""
+        forward, back, found = self.forward, self.back, self.found
+        while len(forward) > depth + 1:
+            total, gathered = forward.pop(), back.pop()
+            for start, piece, part in self.steps.pop():
+                share = gathered * (part / total)
+                back[start] += share
+                if piece is not None:
+                    found[piece] = found.get(piece, 0.0) + share
+
+    def add(self, word: str, n: int) -> None:
+        if len(word) > self.LONGEST:
+            self.table.add_expected(word, n, self.found)
+            return
+        path, before, endings, forward = WORD_START + word, self.path, self.endings, self.forward
+        shared, most = 0, min(len(path), len(before))
+        while shared < most and path[shared] == before[shared]:
+            shared += 1
+        self.leave(shared)
+        for end in range(shared + 1, len(path) + 1):
+            steps, total, start = [], 0.0, end - 1
+            while start >= 0:
+                piece = path[start:end]
+                weight = endings.get(piece)
+                if weight is None:
+                    break
+                if weight:
+                    part = forward[start] * weight
+                    total += part
+                    steps.append((start, piece, part))
+                start -= 1
+            if not total:
+                # No piece covers this character: bytes do.
+                total = forward[end - 1] * math.exp(len(path[end - 1].encode()) * self.byte + self.LIFT)
+                steps = [(end - 1, None, total)]
+            forward.append(total)
+            self.back.append(0.0)
+            self.steps.append(steps)
+        self.back[-1] += n
+        self.path = path
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``(word, n)``: how often each run without white space occurs over all texts."""
 
@@ -129,17 +191,19 @@ def learned_scores(docs: DataFrame, scores: dict[str, float], passes: int = PASS
     """Log-probabilities of the pieces in ``scores`` by expectation maximisation over all words of ``docs``.
 
     Each pass weighs every segmentation of each distinct word by its probability so far. A piece that no
-    word needs keeps a small share.
+    word needs keeps a small share. The words are laid out in order, so that those with a common start share a trie.
     """
-    words = cut_lineage(word_counts(docs))
+    words = cut_lineage(word_counts(docs).repartitionByRange("word").sortWithinPartitions("word"))
     for _ in range(passes):
         shared = docs.sparkSession.sparkContext.broadcast(scores)
 
         def expect(batches, shared=shared):
-            table, found = PieceTable(shared.value), {}
+            expected = ExpectedCounts(PieceTable(shared.value))
             for batch in batches:
                 for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist()):
-                    table.add_expected(word, n, found)
+                    expected.add(word, n)
+            expected.leave(0)
+            found = expected.found
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.float64())], names=["piece", "n"]
             )

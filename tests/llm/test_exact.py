@@ -97,6 +97,20 @@ def test_piece_scores_follow_the_texts(spark):
     assert found["e"] > found["qq"]
 
 
+def test_counts_shared_over_the_trie_equal_those_of_each_word():
+    """Made-up pieces and words, some longer than the trie takes, some with characters that no piece covers."""
+    rng = random.Random(3)
+    scores = {piece: -rng.uniform(1, 12) for piece in {"▁", "a", "b", *("".join(rng.choices("ab", k=rng.randint(2, 6))) for _ in range(40))}}
+    table = token_counts.PieceTable(scores | {"▁ab": -2.0})
+    words = sorted({"".join(rng.choices("aab", k=rng.randint(1, 90))) for _ in range(300)} | {"é", "aéb", "ab" * 300})
+    shared, want = token_counts.ExpectedCounts(table), {}
+    for n, word in enumerate(words, 1):
+        shared.add(word, n)
+        table.add_expected(word, n, want)
+    shared.leave(0)
+    assert shared.found.keys() == want.keys() and all(math.isclose(shared.found[piece], n, rel_tol=1e-9) for piece, n in want.items())
+
+
 def test_contained_items_equal_brute_force(spark):
     """Made-up words; documents hold whole items, parts of them, or none."""
     rng = random.Random(2)
