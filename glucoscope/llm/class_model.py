@@ -67,7 +67,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            for part in slices(batch, "text", 1 << 24, 1 << 14):
+            for part in slices(batch, "text", 1 << 21, 1 << 12):
                 distinct, n = np.unique(_line(part.column("text"))[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], names=["word", "n"])
 
@@ -91,7 +91,7 @@ def neighbour_counts(
     def count(batches):
         between = np.zeros(classes * classes, np.int64)
         for batch in batches:
-            for part in slices(batch, "text", 1 << 24, 1 << 14):
+            for part in slices(batch, "text", 1 << 21, 1 << 12):
                 line, _ = _line(part.column("text"))
                 at, known = _places(line, words)
                 label = np.where(known, labels[at], NONE)
