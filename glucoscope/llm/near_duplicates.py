@@ -191,6 +191,13 @@ def _pairs(joined: DataFrame) -> DataFrame:
     return cut_lineage(both.distinct())
 
 
+def _still_apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The ``(src, dst)`` pairs whose texts are in different classes so far."""
+    of = lambda side: classes.select(F.col("node").alias(side), F.col("label").alias(f"{side}_class"))
+    joined = pairs.join(of("src"), "src", "left").join(of("dst"), "dst", "left")
+    return joined.filter(F.coalesce("src_class", "src") != F.coalesce("dst_class", "dst")).select("src", "dst")
+
+
 def _pairs_with_last(grouped: DataFrame) -> DataFrame:
     """Pairs of a bucket's largest id with members of other classes; they join most of what the head missed."""
     last = grouped.groupBy("band").agg(F.max("node").alias("node")).join(grouped, ["band", "node"])
@@ -227,9 +234,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     Shingles are five words, weighted by how often they occur; a shorter text is one shingle. The class id
     is the smallest document id of the class. A null text or one without words is a class of its own.
 
-    Equal texts are folded into one representative first. In each band's buckets the members are compared
-    with the bucket's first one, and only members not linked to it that way are then compared with all the
-    others, so a large group of copies costs one comparison each while no link between groups is missed.
+    Equal texts are folded into one representative first. Each text is then compared with one bucket head,
+    the smallest that it resembles by its sketch; then with the heads that are not in its class yet; and only
+    members still apart from their head are compared with all the others. So a large group of copies costs
+    one comparison each, while no link between groups is missed.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     prints = cut_lineage(with_text_columns(
@@ -244,10 +252,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     heads = F.struct(F.col("head_sketch1").alias("sketch1"), F.col("head_sketch2").alias("sketch2"))
     own = F.struct("sketch1", "sketch2")
     first = shared.filter("node <> head").withColumns({"h": heads, "m": own}).filter(_alike("h", "m"))
-    links = cut_lineage(_links(cut_lineage(first.select(F.col("head").alias("src"), F.col("node").alias("dst")).distinct()), source))
+    heads = cut_lineage(first.select(F.col("head").alias("src"), F.col("node").alias("dst")).distinct())
+    nearest = cut_lineage(heads.groupBy("dst").agg(F.min("src").alias("src")).select("src", "dst"))
+    links = cut_lineage(_links(nearest, source))
     classes = _classes(links)
-    for find in (_pairs_with_last, lambda grouped: _unlinked_pairs(grouped, nodes, source)):
-        pairs = find(_grouped(shared, classes))
+    for find in (
+        lambda: cut_lineage(_still_apart(heads.subtract(nearest), classes)),
+        lambda: _pairs_with_last(_grouped(shared, classes)),
+        lambda: _unlinked_pairs(_grouped(shared, classes), nodes, source),
+    ):
+        pairs = find()
         if not pairs.isEmpty():
             links = cut_lineage(links.union(_links(pairs, source)))
             classes = _classes(links)
