@@ -26,6 +26,14 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
     return cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
 
 
+def without(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """``keyed`` less the listed rows; up to two million keys (16 MB) travel to the texts, more are joined by a shuffle."""
+    listed = cut_lineage(rows.select("_row").distinct())
+    if listed.count() <= near_duplicates.BROADCAST_IDS:
+        listed = F.broadcast(listed)
+    return keyed.join(listed, "_row", "left_anti")
+
+
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id; a missing id comes last."""
     keyed = with_row_keys(docs)
@@ -33,8 +41,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     members = cut_lineage(classes.withColumnRenamed("doc_id", "_row").join(keyed.select("_row", "doc_id"), "_row"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
     kept = members.groupBy("class_id").agg(first.alias("first")).select("first._row")
-    copies = members.join(kept, "_row", "left_anti").select("_row")
-    return keyed.join(copies, "_row", "left_anti").select(docs.columns)
+    return without(keyed, members.join(kept, "_row", "left_anti")).select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,8 +49,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     keyed = with_row_keys(docs)
     texts = keyed.select(F.col("_row").alias("doc_id"), "text")
     found = contamination.contained_items(texts, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    found = cut_lineage(found.select(F.col("doc_id").alias("_row")).distinct())
-    return keyed.join(found, "_row", "left_anti").select(docs.columns)
+    return without(keyed, found.select(F.col("doc_id").alias("_row"))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
