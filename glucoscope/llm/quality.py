@@ -80,7 +80,7 @@ def fit(documents: DataFrame, labels: DataFrame, unlabelled: DataFrame, max_rows
     """Train in one task on at most about ``max_rows`` trusted positives and as many unlabelled documents.
 
     The class prior is the share of positives among the labels. Texts are read whole; rows without a
-    label and null texts are fine. With no positives every score is 0.5.
+    label and null texts are fine. With no positives, or no other texts, every score is 0.5.
     """
     known = labels.filter(F.col("quality").isNotNull())
     prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
@@ -97,11 +97,13 @@ def fit(documents: DataFrame, labels: DataFrame, unlabelled: DataFrame, max_rows
             rows[low : low + len(batch)] = features(batch.column("text"))
             low += len(batch)
         trusted = int((sample["label"].to_numpy() == 1).sum())
+        if trusted in (0, len(sample)):
+            return pa.table({"bucket": pa.array([], pa.int64()), "weight": pa.array([], pa.float64())})
         model = fit_non_negative_risk(rows[:trusted], rows[trusted:], min(prior, 0.99))
         return pa.table({"bucket": np.arange(BUCKETS + 1), "weight": np.append(model.weights, model.intercept)})
 
     weights = {r.bucket: r.weight for r in fit_in_task(trusted.union(others), train, "bucket long, weight double")}
-    return StyleModel(np.array([weights[i] for i in range(BUCKETS)]), weights[BUCKETS])
+    return StyleModel(np.array([weights.get(i, 0.0) for i in range(BUCKETS)]), weights.get(BUCKETS, 0.0))
 
 
 def with_quality(docs: DataFrame, model: StyleModel, drop_text: bool = False, into: str = "score") -> DataFrame:

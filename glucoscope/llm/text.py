@@ -7,7 +7,7 @@ A null text counts as an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -149,6 +149,14 @@ def gram_counts(texts: pa.Array, codes: np.ndarray, order: int, buckets: int) ->
     return counts.reshape(len(texts), buckets)
 
 
+def free_name(columns: Iterable[str], name: str) -> str:
+    """``name``, with underscores added until no column is called so."""
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The batch in runs of at most ``rows`` rows and about ``size`` bytes of ``column``; a longer text stands alone."""
     _, offsets = text_bytes(batch.column(column))
@@ -174,14 +182,15 @@ def with_text_columns(
     taken = {field.name.lower() for field in added} | ({text.lower()} if drop_text else set())
     kept = [field for field in rows.schema if field.name.lower() not in taken]
     text_type = rows.schema[text]
-    source = rows.select(*(f"`{field.name}`" for field in kept), rows[text].alias("_text"))
     names = [field.name for field in kept]
+    whole = free_name(names, "_text")
+    source = rows.select(*(f"`{name}`" for name in names), rows[text].alias(whole))
     out = T.StructType([*kept, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text", slice_bytes, slice_rows):
-                new = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(part.column("_text"))]
+            for part in slices(batch, whole, slice_bytes, slice_rows):
+                new = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(part.column(whole))]
                 columns = [part.column(i) for i in range(len(names))]
                 yield pa.RecordBatch.from_arrays([*columns, *new], names=[*names, *added.names])
 

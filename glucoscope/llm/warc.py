@@ -14,24 +14,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from glucoscope.llm.text import free_name
+
 FIELDS = "warc_type string, record_id string, refers_to string, target_uri string, headers map<string,string>, block string"
 SLICE_ROWS = 64
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|blockquote|pre|hr)\b[^>]*>", re.I)
-TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
+#: Parts of a page that are not shown, and the title, by the names of their tags; "!" stands for comments.
+OPENING = re.compile(r"<!--|<(script|style|noscript|template|head)\b", re.I)
+CLOSING = {"!": re.compile("-->")} | {
+    name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "head", "title")
+}
+TITLE = re.compile(r"<title\b[^>]*>", re.I)
+TAG = re.compile(r"<(/?[a-zA-Z][a-zA-Z0-9]*|[/!?])[^>]*>")
+BLOCKS = set("p div br li ul ol h1 h2 h3 h4 h5 h6 tr table article section header footer nav blockquote pre hr".split())
 BLANKS = re.compile(r"[^\S\n]+")
 LINE_ENDS = re.compile(r" ?\n[ \n]*")
+CHUNK = re.compile(rb"([0-9a-fA-F]{1,8})[^\r\n]{0,200}\r\n")
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.-]+)", re.I)
 
 
+def _shown(page: str) -> str:
+    """The page without hidden parts. One that is never closed is kept, and its end is looked for once only."""
+    parts, kept, at, open_ended = [], 0, 0, set()
+    while found := OPENING.search(page, at):
+        kind, at = (found[1] or "!").lower(), found.end()
+        end = None if kind in open_ended else CLOSING[kind].search(page, at)
+        if end:
+            parts.append(page[kept : found.start()])
+            kept = at = end.end()
+        else:
+            open_ended.add(kind)
+    return " ".join([*parts, page[kept:]])
+
+
 def plain_text(page: str) -> str:
     """Visible text of an HTML page: a line for each block, entities resolved, white space folded."""
-    shown = TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page)))
+    page = _shown(page)
+    last = page.rfind(">") + 1
+    shown = TAG.sub(lambda tag: "\n" if tag[1].lstrip("/").lower() in BLOCKS else "", page[:last]) + page[last:]
     return LINE_ENDS.sub("\n", BLANKS.sub(" ", html.unescape(shown))).strip()
 
 
+def _title(page: str) -> str | None:
+    start = TITLE.search(page, 0, page.rfind(">") + 1)
+    end = start and CLOSING["title"].search(page, start.end())
+    return " ".join(html.unescape(page[start.end() : end.start()]).split()) if end else None
+
+
 def _headers(lines: str) -> dict[str, str]:
     """Header fields by name as written; values of repeated names are joined by a comma."""
     found: dict[str, str] = {}
@@ -57,14 +86,36 @@ def _agrees(digest: str, data: bytes) -> bool:
     return digest.partition(":")[2].lower() in (base64.b32encode(value.digest()).decode().lower(), value.hexdigest())
 
 
-def _body(payload: bytes, encoding: str | None) -> bytes:
-    """The payload without its gzip or deflate coding; data that cannot be inflated stays as it is."""
-    if encoding and encoding.lower() in ("gzip", "x-gzip", "deflate"):
+def _joined(payload: bytes) -> bytes:
+    """The data of a chunked payload; one whose chunks are joined already stays as it is."""
+    parts, at = [], 0
+    while size := CHUNK.match(payload, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(payload[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts) if parts else payload
+
+
+def _body(payload: bytes, encoding: str | None, transfer: str | None) -> bytes:
+    """The payload without its chunks and its gzip or deflate coding, of which all members are read.
+
+    Data that cannot be inflated stays as it is; after a readable member, it is left out.
+    """
+    if transfer and "chunked" in transfer.lower():
+        payload = _joined(payload)
+    if (encoding or "").lower() not in ("gzip", "x-gzip", "deflate"):
+        return payload
+    parts, rest = [], payload
+    while rest:
+        member = zlib.decompressobj(47)
         try:
-            return zlib.decompressobj(47).decompress(payload)
+            parts.append(member.decompress(rest))
         except zlib.error:
-            return payload
-    return payload
+            break
+        rest = member.unused_data
+    return b"".join(parts) if parts else payload
 
 
 def derivatives(record: bytes | None) -> list[dict]:
@@ -86,7 +137,7 @@ def derivatives(record: bytes | None) -> list[dict]:
     http_head, _, payload = block.partition(b"\r\n\r\n")
     status, _, lines = http_head.decode("utf-8", "replace").partition("\r\n")
     http = _headers(lines)
-    body = _body(payload, _get(http, "Content-Encoding"))
+    body = _body(payload, _get(http, "Content-Encoding"), _get(http, "Transfer-Encoding"))
     named = CHARSET.search(_get(http, "Content-Type") or "") or CHARSET.search(body[:2048].decode("latin-1"))
     try:
         page = body.decode(named[1] if named else "utf-8", "replace")
@@ -94,14 +145,14 @@ def derivatives(record: bytes | None) -> list[dict]:
         page = body.decode("utf-8", "replace")
     text = plain_text(page)
     ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, kind + source_id).urn}>" for kind in ("metadata", "conversion")}
-    title = TITLE.search(page)
+    title = _title(page)
     payload_digest = _get(source, "WARC-Payload-Digest")
     fields = [("http-status", status.partition(" ")[2]), *((f"http-header-{name.lower()}", value) for name, value in http.items())]
     fields += [(f"source-{name.lower()}", value) for name, value in source.items() if name.lower().endswith("-digest")]
     if payload_digest:
         fields.append(("payload-digest-holds", str(_agrees(payload_digest, payload)).lower()))
-    if title:
-        fields.append(("title", " ".join(html.unescape(title[1]).split())))
+    if title is not None:
+        fields.append(("title", title))
     fields.append(("conversion-record-id", ids["conversion"]))
     blocks = {
         "metadata": ("application/warc-fields", "".join(f"{name}: {value}\r\n" for name, value in fields)),
@@ -130,18 +181,20 @@ def derive_records(responses: DataFrame, record: str = "record") -> DataFrame:
         ("headers", pa.map_(pa.string(), pa.string())), ("block", pa.string()),
     ]))
 
+    whole = free_name([f.name for f in kept], "_record")
+
     def derive(batches):
         for batch in batches:
             for low in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(low, SLICE_ROWS)
-                made = pa.array([derivatives(x.as_py()) for x in part.column("_record")], arrow)
-                rows = part.drop_columns(["_record"]).take(made.value_parent_indices()) if kept else None
+                made = pa.array([derivatives(x.as_py()) for x in part.column(whole)], arrow)
+                rows = part.drop_columns([whole]).take(made.value_parent_indices()) if kept else None
                 columns = made.flatten().flatten()
                 yield pa.RecordBatch.from_arrays(
                     [*(rows.columns if rows else []), *columns], names=[*(f.name for f in kept), *added.names]
                 )
 
-    source = responses.select(*(f"`{f.name}`" for f in kept), responses[record].alias("_record"))
+    source = responses.select(*(f"`{f.name}`" for f in kept), responses[record].alias(whole))
     return source.mapInArrow(derive, T.StructType([*kept, *added]))
 
 

@@ -1,5 +1,6 @@
 """Exact operators against brute force, reference encodings and round trips."""
 
+import gzip
 import math
 import os
 import random
@@ -190,6 +191,31 @@ def test_warc_derivatives(spark):
     assert text.record.endswith(b"Content-Length: 10\r\n\r\nOne\ntwo <3\r\n\r\n")
 
 
+def test_coded_bodies_are_read_whole():
+    """Made-up bodies in several gzip members, in chunks, in both, cut short, or joined although called chunked."""
+    page = b"<p>One</p><p>two</p>" * 50
+    packed = gzip.compress(page[:300]) + gzip.compress(page[300:])
+    chunks = lambda data: b"".join(b"%x;n=1\r\n%s\r\n" % (len(data[i : i + 90]), data[i : i + 90]) for i in range(0, len(data), 90)) + b"0\r\n\r\n"
+    assert warc._body(packed, "gzip", None) == warc._body(chunks(packed), "gzip", "chunked") == page
+    assert warc._body(chunks(page), None, "Chunked") == warc._body(page, None, "chunked") == page
+    assert page.startswith(warc._body(chunks(page)[:250], None, "chunked")) and warc._body(b"plain", "gzip", None) == b"plain"
+
+
+def test_broken_pages_take_linear_time():
+    for piece in ("<!-- a ", "<script>b ", "<title ", "<title>", "<a", "<head", "</script "):
+        assert isinstance(warc.plain_text(piece * 100_000 + "<p>end"), str)
+        warc._title(piece * 100_000 + "<p>end")
+    assert warc.plain_text("a<!-- x --><SCRIPT>y</script >b<br/>c<b>d</b> <!-- e") == "a b\ncd <!-- e"
+
+
+def test_columns_of_any_name_are_kept(spark):
+    rows = spark.createDataFrame([(1, "a b", 5, 6, "r")], "doc_id long, text string, _text int, _TEXT_ int, _record string")
+    counted = token_counts.with_token_counts(rows, {"▁": -1.0, "a": -1.0}).first()
+    assert (counted._text, counted._TEXT_, counted.n_words) == (5, 6, 2)
+    derived = warc.derive_records(rows.selectExpr("_record", "cast(text AS binary) AS record")).first()
+    assert (derived["_record"], derived.warc_type) == ("r", "unreadable")
+
+
 def test_pipeline_keeps_columns_until_the_last_stage(spark, data_root):
     tables = f"{data_root}/odd"
     docs = spark.read.parquet(f"{tables}/documents.parquet")

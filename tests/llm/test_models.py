@@ -59,6 +59,10 @@ def test_models_without_training_rows(spark, odd, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").limit(0)
     assert {row.score for row in toxicity.with_toxicity(odd, toxicity.fit(odd, labels)).collect()} == {0.5}
     assert quality.with_quality(odd, quality.fit(odd, labels, odd)).count() == len(ODD)
+    elsewhere = spark.createDataFrame([(77, 1), (78, 0)], "doc_id long, quality int")
+    for docs in (odd, odd.limit(0)):
+        model = quality.fit(docs, elsewhere, docs)
+        assert {row.score for row in quality.with_quality(odd, model).filter("text LIKE '%word%'").collect()} == {0.5}
     nothing = language.fit(odd.withColumn("lang", odd.text).limit(0))
     assert {row.lang_pred for row in language.with_language(odd, nothing).collect()} == {"und"}
 
