@@ -231,9 +231,9 @@ def test_pipeline_drops_rows_only_for_their_text(spark, data_root):
     item = spark.read.parquet(f"{data_root}/sf0.01/benchmark.parquet").filter("size(split(text, ' ')) > 8").first().text
     texts = [" ".join(f"{name}{i}" for i in range(30)) for name in ("ash", "birch", "cedar", "elm")]
     rows = [(None, texts[0]), (None, texts[1]), (7, texts[1]), (7, texts[2]), (7, texts[3]), (None, item), (None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame([(*row, 3) for row in rows], "doc_id long, text string, _row int")
     distinct = corpus_pipeline.keep_distinct(spark, docs, f"{data_root}/sf0.01")
     want = {(None, texts[0]), (7, texts[1]), (7, texts[2]), (7, texts[3]), (None, item), (None, None)}
-    assert distinct.count() == len(want) and {tuple(row) for row in distinct.collect()} == want
+    assert distinct.count() == len(want) and {tuple(row) for row in distinct.collect()} == {(*row, 3) for row in want}
     clean = corpus_pipeline.keep_uncontaminated(spark, distinct, f"{data_root}/sf0.01")
-    assert {tuple(row) for row in clean.collect()} == want - {(None, item)}
+    assert {tuple(row) for row in clean.collect()} == {(*row, 3) for row in want - {(None, item)}}
