@@ -27,7 +27,9 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     from glucoscope.plans import reports
     plan = _plan(reports.daily_glucose_stats(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "isig_value" not in scan and "upload_id" not in scan
+    # upload_id and uploaded_at are read: they tell which copy of a line arrived first.
+    for unused in ("isig_value", "sensor_serial", "clinic_id"):
+        assert unused not in scan
 
 
 def test_dynamics_joins_are_equi_joins_on_time_buckets(spark, sf001):
