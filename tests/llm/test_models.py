@@ -47,7 +47,7 @@ def test_language_on_held_out_documents(spark, sf001):
 def test_scores_of_odd_rows(spark, odd, sf001):
     documents, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
     bad = toxicity.with_toxicity(odd, toxicity.fit(documents, labels)).collect()
-    good = quality.with_quality(odd, quality.fit(documents, labels, documents)).collect()
+    good = quality.with_quality(odd, quality.fit(documents, labels)).collect()
     for rows in (bad, good):
         assert len(rows) == len(ODD) and all(0 <= row.score <= 1 for row in rows)
     assert {row.score for row in good if not row.text} == {0.0}
@@ -58,15 +58,40 @@ def test_scores_of_odd_rows(spark, odd, sf001):
 def test_models_without_training_rows(spark, odd, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").limit(0)
     assert {row.score for row in toxicity.with_toxicity(odd, toxicity.fit(odd, labels)).collect()} == {0.5}
-    assert quality.with_quality(odd, quality.fit(odd, labels, odd)).count() == len(ODD)
+    assert quality.with_quality(odd, quality.fit(odd, labels)).count() == len(ODD)
     elsewhere = spark.createDataFrame([(77, 1), (78, 0)], "doc_id long, quality int")
     for docs in (odd, odd.limit(0)):
-        model = quality.fit(docs, elsewhere, docs)
+        model = quality.fit(docs, elsewhere)
         assert {row.score for row in quality.with_quality(odd, model).filter("text LIKE '%word%'").collect()} == {0.5}
     nothing = language.fit(odd.withColumn("lang", odd.text).limit(0))
     assert {row.lang_pred for row in language.with_language(odd, nothing).collect()} == {"und"}
 
 
+def test_quality_risk_and_prior_over_all_profiles(spark):
+    rng = np.random.default_rng(1)
+    good = rng.random(3000) < 0.7
+    texts = ["".join(rng.choice(list("ab c" if kind else "7?! "), 60)) for kind in good]
+    rows = [(t, bool(kind and i % 5 == 0)) for i, (t, kind) in enumerate(zip(texts, good))]
+    stored = pa.array(quality.profiles(pa.array(texts)))
+    table = spark.createDataFrame([(p.as_py(), t) for p, (_, t) in zip(stored, rows)], "profile binary, trusted boolean").repartition(3)
+    dense = np.hstack([quality.features(pa.array(texts)), np.ones((len(texts), 1))]).astype(np.float16).astype(float)
+    trusted, weights, prior = np.array([t for _, t in rows]), rng.normal(size=quality.BUCKETS + 1), 0.6
+
+    def plain(w):
+        z = dense @ w
+        known = z[trusted]
+        as_negative = np.logaddexp(0, z).mean() - prior * np.logaddexp(0, known).mean()
+        return prior * np.logaddexp(0, -known).mean() + max(as_negative, 0)
+
+    value, slope = quality.non_negative_risk(table, prior)(weights)
+    assert value == pytest.approx(plain(weights))
+    for _ in range(3):
+        way = rng.normal(size=len(weights)) * 1e-4
+        assert slope @ way == pytest.approx((plain(weights + way) - plain(weights - way)) / 2, rel=1e-3, abs=1e-9)
+    found = quality.class_prior(table, quality.minimise(quality.trusted_or_not(table), 6))
+    assert found == pytest.approx(good.mean(), abs=0.03)
+
+
 def test_ftrl_keeps_only_the_telling_features():
     rng = np.random.default_rng(0)
     labels = rng.integers(0, 2, 400).astype(float)
