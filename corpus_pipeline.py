@@ -12,7 +12,7 @@ from glucoscope.runtime import cut_lineage
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    model = quality.fit(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), docs)
+    model = quality.fit(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     score = free_name(docs.columns, "_quality")
     return quality.with_quality(docs, model, into=score).filter(F.col(score) >= quality.KEEP_AT).select(docs.columns)
 
