@@ -1,9 +1,10 @@
 """Device date and time text to zone-less timestamps.
 
-Pumps and sensors write local device time as two text fields, month/day/year
-and hour:minute:second, with or without leading zeros depending on the export
-style. The parse below accepts both styles, and yields null for anything that
-is not a real calendar date and time, so callers can quarantine such rows.
+Pumps and sensors write local device time as two text fields, a date and
+hour:minute:second, with or without leading zeros depending on the export
+style. Dates are month/day/year unless the caller names another format. The
+parse yields null for anything that is not a real calendar date and time, so
+callers can quarantine such rows.
 """
 
 from __future__ import annotations
@@ -11,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
+#: By format: the separator, the places of year, month and day, and the whole pattern.
+DATE_FORMATS = {
+    "month_first": ("/", (2, 0, 1), r"^\d{1,2}/\d{1,2}/\d{4}$"),
+    "day_first": ("/", (2, 1, 0), r"^\d{1,2}/\d{1,2}/\d{4}$"),
+    "iso": ("-", (0, 1, 2), r"^\d{4}-\d{1,2}-\d{1,2}$"),
+}
 TIME_PATTERN = r"^\d{1,2}:\d{1,2}:[0-5]?\d$"
 
 
@@ -30,18 +36,19 @@ def _field(text: Column, sep: str, index: int) -> Column:
     return part.cast("int")
 
 
-def device_timestamp(date_col: str | Column, time_col: str | Column) -> Column:
-    """``timestamp_ntz`` from month/day/yyyy and H:m:s text; null when either does not parse.
+def device_timestamp(date_col: str | Column, time_col: str | Column, date_format: str = "month_first") -> Column:
+    """``timestamp_ntz`` from date text in one of ``DATE_FORMATS`` and H:m:s text; null when either does not parse.
 
     The patterns guarantee three digit fields on each side, so the fields are
     cut with ``substring_index``, which is cheaper per row than a regex split.
     """
     d, t = _col(date_col), _col(time_col)
+    separator, places, pattern = DATE_FORMATS[date_format]
     parsed = F.try_make_timestamp_ntz(
-        _field(d, "/", 2), _field(d, "/", 0), _field(d, "/", 1),
+        *[_field(d, separator, place) for place in places],
         _field(t, ":", 0), _field(t, ":", 1), _field(t, ":", 2),
     )
-    return F.when(d.rlike(DATE_PATTERN) & t.rlike(TIME_PATTERN), parsed)
+    return F.when(d.rlike(pattern) & t.rlike(TIME_PATTERN), parsed)
 
 
 def nan_to_null(c: str | Column) -> Column:

@@ -54,6 +54,20 @@ def pump_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def device_csv_ingest(spark: SparkSession, path: str) -> DataFrame:
+    """Clean readings from sensor CSV exports that do not say how they write dates.
+
+    Each file's format is chosen from its own lines. Publishes the readings, keyed by the exports' ``Index``,
+    and a quarantine table with every line of undecided files and every line that its file's format cannot read.
+    """
+    lines, root = csv_io.sensor_lines(spark, path, undecided=None), output_root(spark)
+    clean = lines.filter(F.col("ts").isNotNull()).select(
+        F.col("index").try_cast("long").alias("reading_id"), "subject_id", "ts", csv_io.number("glucose").alias("glucose"), "date_format",
+    )
+    sinks.publish_table(csv_io.unreadable_lines(lines), root, "device_readings_quarantine")
+    return sinks.read_published(spark, sinks.publish_table(clean, root, "device_readings"))
+
+
 def validate_readings(raw: DataFrame, patients: DataFrame, uploads: DataFrame) -> DataFrame:
     """Raw reading lines that break an ingest rule, one row per (reading_id, upload_id).
 
