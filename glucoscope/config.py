@@ -9,6 +9,8 @@ from __future__ import annotations
 
 # Alarm text a pump writes when it switches to automatic (closed-loop) mode.
 AUTO_MODE_MARKER = "AUTO MODE ACTIVE PLGM OFF"
+# Alarm text when it falls back to manual mode.
+AUTO_MODE_EXIT = "AUTO MODE EXIT"
 
 # Nominal readings per day (one every five minutes) and per week.
 READINGS_PER_DAY = 288

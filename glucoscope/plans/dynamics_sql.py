@@ -76,3 +76,23 @@ lows AS (
 SELECT n.subject_id, n.mode, n.nights, coalesce(x.nights_with_episode, 0) AS nights_with_episode,
        coalesce(x.episodes, 0) AS episodes, x.mean_minutes, x.lowest_nadir
 FROM nights n LEFT JOIN lows x USING (subject_id, mode)"""
+
+AUTO_MODE_SESSIONS_SQL = f"""WITH {PUMP_CTE},
+{READINGS_CTE},
+starts AS (SELECT event_id, subject_id, ts FROM pump WHERE alarm = 'AUTO MODE ACTIVE PLGM OFF'),
+exits AS (SELECT event_id, subject_id, ts FROM pump WHERE alarm = 'AUTO MODE EXIT'),
+ended AS (
+  SELECT s.event_id, s.subject_id, s.ts, min((e.ts, e.event_id)) AS way_out
+  FROM starts s LEFT JOIN exits e ON e.subject_id = s.subject_id AND (e.ts, e.event_id) > (s.ts, s.event_id)
+  GROUP BY ALL),
+stays AS (
+  SELECT arg_min(event_id, (ts, event_id)) AS event_id, subject_id, min(ts) AS start_ts, way_out[1] AS exit_ts
+  FROM ended GROUP BY subject_id, way_out),
+whole AS (
+  SELECT event_id, subject_id, start_ts, coalesce(exit_ts, last_ts) AS end_ts, exit_ts IS NOT NULL AS exited
+  FROM stays JOIN (SELECT subject_id, max(ts) AS last_ts FROM pump GROUP BY subject_id) USING (subject_id))
+SELECT w.event_id, w.subject_id, start_ts, end_ts, exited, epoch(end_ts - start_ts) / 3600 AS hours, count(r.glucose) AS valid,
+       100.0 * count(*) FILTER (r.glucose BETWEEN 70 AND 180) / nullif(count(r.glucose), 0) AS in_range_pct,
+       100.0 * count(*) FILTER (r.glucose < 70) / nullif(count(r.glucose), 0) AS below_pct
+FROM whole w LEFT JOIN readings r ON r.subject_id = w.subject_id AND r.glucose IS NOT NULL AND r.ts >= start_ts AND r.ts < end_ts
+GROUP BY ALL"""
