@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 from math import isqrt
 
 import numpy as np
@@ -21,6 +22,8 @@ MOST_LEADING = 2048
 KNOWN_SHARE = 1 / 1_000_000
 #: After all words have a class, each of so many parts of them moves once more, beside neighbours that stay.
 PARTS = 3
+#: Counts of neighbours that a task adds up before it passes them on.
+MOST_HELD = 1 << 21
 END = np.uint64(0)
 #: The class of words that have none yet.
 NONE = -1
@@ -74,43 +77,75 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _cell_lists(word: np.ndarray, cell: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """One row for each word with its cells and their summed counts; equal words and cells are added up."""
+    distinct, place = np.unique(word, return_inverse=True)
+    width = int(cell.max(initial=0)) + 1
+    codes, place = np.unique(place * width + cell, return_inverse=True)
+    offsets = pa.array(np.searchsorted(codes, np.arange(len(distinct) + 1) * width).astype(np.int32))
+    lists = [(codes % width).astype(np.int32), np.bincount(place, n, len(codes)).astype(np.int64)]
+    arrays = [distinct.view(np.int64), np.zeros(len(distinct), np.int64)]
+    return pa.RecordBatch.from_arrays(
+        [*(pa.array(x) for x in arrays), *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in lists)],
+        names=["word", "other", "cells", "n"],
+    )
+
+
 def neighbour_counts(
     docs: DataFrame, words: np.ndarray, labels: np.ndarray, classes: int, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> DataFrame:
-    """``(word, other, cell, n)``: how often ``wanted`` words stand beside each class, over all texts.
+    """``(word, other, cells, n)``: how often ``wanted`` words stand beside each class, in parts that add up.
 
-    ``wanted`` gets words, and whether they are among ``words``. The cell is the class that follows, or ``classes`` plus the class
-    before. Two wanted neighbours outside ``words`` are the pair ``word``, ``other`` in cell -1. The rows of
-    word 0 are the class bigrams, with the first class times ``classes`` plus the second as cell.
+    ``wanted`` gets words, and whether they are among ``words``. A cell is the class that follows, or ``classes`` plus the class
+    before. A word has one row with all its cells for each stretch of texts. Two wanted neighbours outside ``words`` are the
+    pair ``word``, ``other`` without cells. The rows of word 0 are the class bigrams, with the first class times ``classes``
+    plus the second as cell.
     """
 
-    def rows(word, other, cell, n):
-        arrays = [word.view(np.int64), other.view(np.int64), cell.astype(np.int64), n.astype(np.int64)]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], names=["word", "other", "cell", "n"])
-
     def count(batches):
-        between = np.zeros(classes * classes, np.int64)
+        between, held = np.zeros(classes * classes, np.int64), []
         for batch in batches:
             for part in slices(batch, "text", 1 << 21, 1 << 12):
                 line, _ = _line(part.column("text"))
                 at, known = _places(line, words)
                 label = np.where(known, labels[at], NONE)
-                before, label_before, known_before = (np.append(x, y[:-1]) for x, y in ((END, line), (0, label), (True, known)))
-                left, right = wanted(line, known), wanted(before, known_before)
-                pair = left & right & ~known & ~known_before
-                both = (label >= 0) & (label_before >= 0)
-                between += np.bincount(label_before[both] * classes + label[both], minlength=len(between))
-                right, left = right & (label >= 0), left & (label_before >= 0)
-                distinct, place = np.unique(np.concatenate((before[right], line[left])), return_inverse=True)
-                cells = np.concatenate((label[right], classes + label_before[left]))
-                cells, n = np.unique(place * (2 * classes) + cells, return_counts=True)
-                yield rows(distinct[cells // (2 * classes)], np.zeros(len(n), np.uint64), cells % (2 * classes), n)
-                yield rows(before[pair], line[pair], np.full(pair.sum(), -1), np.ones(pair.sum()))
+                others, at[~known] = np.unique(line[~known], return_inverse=True)
+                at[~known] += len(words)
+                chosen = wanted(line, known)
+                left, right = chosen[1:], chosen[:-1]
+                after, before = label[1:], label[:-1]
+                both = (after >= 0) & (before >= 0)
+                between += np.bincount(before[both] * classes + after[both], minlength=len(between))
+                # The end before the first text.
+                between[label[0]] += label[0] >= 0
+                first = np.flatnonzero(chosen[:1])
+                right, pair = right & (after >= 0), left & right & ~known[1:] & ~known[:-1]
+                left = left & (before >= 0)
+                codes = np.concatenate((
+                    at[:-1][right] * (2 * classes) + after[right], at[1:][left] * (2 * classes) + classes + before[left],
+                    at[first] * (2 * classes) + classes,
+                ))
+                codes, n = np.unique(codes, return_counts=True)
+                held.append((np.concatenate((words, others))[codes // (2 * classes)], codes % (2 * classes), n))
+                if sum(len(n) for _, _, n in held) > MOST_HELD:
+                    yield _cell_lists(*map(np.concatenate, zip(*held)))
+                    held = []
+                if pair.any():
+                    pairs, none = [line[:-1][pair], line[1:][pair]], pa.nulls(int(pair.sum()))
+                    arrays = [*(pa.array(x.view(np.int64)) for x in pairs), none.cast(pa.list_(pa.int32())), none.cast(pa.list_(pa.int64()))]
+                    yield pa.RecordBatch.from_arrays(arrays, names=["word", "other", "cells", "n"])
+        if held:
+            yield _cell_lists(*map(np.concatenate, zip(*held)))
         seen = np.flatnonzero(between)
-        yield rows(np.zeros(len(seen), np.uint64), np.zeros(len(seen), np.uint64), seen, between[seen])
+        yield _cell_lists(np.zeros(len(seen), np.uint64), seen, between[seen])
+
+    return cut_lineage(docs.select("text").mapInArrow(count, "word long, other long, cells array<int>, n array<long>"))
 
-    found = docs.select("text").mapInArrow(count, "word long, other long, cell long, n long")
-    return cut_lineage(found.groupBy("word", "other", "cell").agg(F.sum("n").alias("n")))
+
+def _class_bigrams(beside: DataFrame, classes: int) -> np.ndarray:
+    """The matrix of class bigrams in a table of :func:`neighbour_counts`."""
+    cells = beside.filter("word = 0").select(F.explode(F.arrays_zip(F.col("cells").alias("cell"), F.col("n").alias("n"))).alias("x"))
+    return _matrix(cells.select("x.*"), classes, classes)
 
 
 def _matrix(cells: DataFrame, rows: int, columns: int) -> np.ndarray:
@@ -127,76 +162,131 @@ def exchange(pairs: np.ndarray, classes: int = LEAST_CLASSES, sweeps: int = 12)
     Units start in classes by turns in order of frequency. Each is moved to the class that gives the
     highest likelihood of the class bigrams, until no unit moves. Unit 0 keeps class 0 to itself.
     """
-    entropy = lambda x: np.where(x > 0, x * np.log(np.maximum(x, 1)), 0.0)
-    size = len(pairs)
+    def entropy(x: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+        found = np.log(np.maximum(x, 1, out=out), out=out)
+        found *= x
+        return found
+
+    size, pairs = len(pairs), np.asarray(pairs, float)
+    turned = np.ascontiguousarray(pairs.T)
     class_of = np.zeros(size, int)
     order = 1 + np.argsort(-pairs[1:].sum(1), kind="stable")
     class_of[order] = 1 + np.arange(size - 1) % (classes - 1)
-    member = np.eye(classes)[class_of]
-    between = member.T @ pairs @ member
+    cells = class_of[:, None] * classes + class_of
+    between = np.bincount(cells.ravel(), pairs.ravel(), classes * classes).reshape(classes, classes)
+    # The bigrams by their first and by their second class, each with its entropies; a move changes few of them.
+    sides = [between, np.ascontiguousarray(between.T)]
+    held = [entropy(side) for side in sides]
     own = np.arange(classes)
+    # Reused for every unit: fresh memory of this size costs more than the sums in it.
+    follows, leads, gained, led = np.empty((4, classes, classes))
+
+    def add(place: int, after: np.ndarray, before: np.ndarray, loop: float) -> None:
+        for side, values, row, column in ((sides[0], held[0], after, before), (sides[1], held[1], before, after)):
+            side[place] += row
+            side[:, place] += column
+            side[place, place] += loop
+            values[place], values[:, place] = entropy(side[place]), entropy(side[:, place])
+
     for _ in range(sweeps):
         moved = 0
         for unit in order:
             old, loop = class_of[unit], pairs[unit, unit]
-            member[unit] = 0
-            after, before = pairs[unit] @ member, pairs[:, unit] @ member
-            between[old] -= after
-            between[:, old] -= before
-            between[old, old] -= loop
-            follows, leads = between + after, between.T + before
+            after, before = (np.bincount(class_of, x[unit], classes) for x in (pairs, turned))
+            after[old] -= loop
+            before[old] -= loop
+            add(old, -after, -before, -loop)
+            np.add(sides[0], after, out=follows)
+            np.add(sides[1], before, out=leads)
             follows[own, own] += before + loop
-            leads[own, own] = between[own, own]
-            gains = (entropy(follows) - entropy(between) + entropy(leads) - entropy(between.T)).sum(1)
-            for total, added in ((between.sum(1), after.sum() + loop), (between.sum(0), before.sum() + loop)):
+            leads[own, own] = sides[0][own, own]
+            np.subtract(entropy(follows, gained), held[0], out=gained)
+            gained += entropy(leads, led)
+            gained -= held[1]
+            gains = gained.sum(1)
+            for total, added in ((sides[0].sum(1), after.sum() + loop), (sides[1].sum(1), before.sum() + loop)):
                 gains -= entropy(total + added) - entropy(total)
             new = old if gains[old] >= gains[1:].max() - 1e-9 else int(gains[1:].argmax()) + 1
-            between[new] += after
-            between[:, new] += before
-            between[new, new] += loop
-            member[unit, new], class_of[unit] = 1, new
+            add(new, after, before, loop)
+            class_of[unit] = new
             moved += new != old
         if not moved:
             break
     return class_of
 
 
-def best_classes(beside: np.ndarray, old: np.ndarray, between: np.ndarray) -> np.ndarray:
+def _log_share(n: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Logarithm of the smoothed share of each class; the last axis has all classes."""
+    return np.log((np.maximum(n, 0) + 0.5) / (np.maximum(total, 0) + 0.5 * n.shape[-1]))
+
+
+def class_gains(between: np.ndarray) -> np.ndarray:
+    """For each neighbour, a class that follows and then a class before, how well it suits each class.
+
+    ``between`` are the class bigrams.
+    """
+    return np.vstack((_log_share(between, between.sum(1, keepdims=True)).T, _log_share(between, between.sum(0, keepdims=True))))
+
+
+def best_classes(word: np.ndarray, cell: np.ndarray, n: np.ndarray, old: np.ndarray, between: np.ndarray, gains: np.ndarray) -> np.ndarray:
     """The class in which each word's neighbours are likeliest.
 
-    ``beside`` has a word's counts of classes that follow, then of classes before; ``between`` are the class
-    bigrams. A word's own counts are taken out of its ``old`` class, so that they do not hold it there.
+    ``word`` (0, 1, ... in order), ``cell`` and ``n`` are the neighbours' counts, ``gains`` come from :func:`class_gains`. A
+    word's own counts are taken out of its ``old`` class, so that they do not hold it there.
     """
-    classes, part = len(between), 0.5
-    share = lambda n, total: np.log((np.maximum(n, 0) + part) / (np.maximum(total, 0) + part * classes))
-    follows, leads = share(between, between.sum(1, keepdims=True)), share(between, between.sum(0, keepdims=True))
-    gains = beside @ np.vstack((follows.T, leads))
-    has = np.flatnonzero(old >= 0)
-    gains[has, old[has]] = 0
+    classes, has = len(between), np.flatnonzero(old >= 0)
+    if not len(has) and len(cell) < len(old) * classes // 8:
+        # Few neighbours each: adding up their rows is far less work than a product with mostly zeros.
+        total = np.add.reduceat(gains[cell] * n[:, None], np.searchsorted(word, np.arange(len(old))))
+        return total[:, 1:].argmax(1) + 1
+    beside = np.bincount(word * (2 * classes) + cell, n, len(old) * 2 * classes).reshape(-1, 2 * classes)
+    total = beside @ gains
+    total[has, old[has]] = 0
     for counts, whole in ((beside[has, :classes], between), (beside[has, classes:], between.T)):
         rest = whole[old[has]] - counts
-        gains[has, old[has]] += (counts * share(rest, rest.sum(1, keepdims=True))).sum(1)
-    return gains[:, 1:].argmax(1) + 1
+        total[has, old[has]] += (counts * _log_share(rest, rest.sum(1, keepdims=True))).sum(1)
+    return total[:, 1:].argmax(1) + 1
 
 
 def _moves(beside: DataFrame, words: np.ndarray, labels: np.ndarray, between: np.ndarray) -> DataFrame:
-    """``(word, label)``: the best class of each word in a table of :func:`neighbour_counts`."""
+    """``(word, label, n)``: the best class of each word in a table of :func:`neighbour_counts`.
+
+    The rows of word 0 count the neighbours of those outside ``words``: ``label`` is their class times twice the classes plus
+    the cell.
+    """
     classes = len(between)
+    gains = class_gains(between)
 
     def choose(batches):
-        for batch in batches:
-            for low in range(0, batch.num_rows, 512):
-                part = batch.slice(low, 512)
-                cells = part.column("cells")
-                row = np.repeat(np.arange(part.num_rows), cells.value_lengths().to_numpy())
-                cell, n = (x.to_numpy() for x in cells.flatten().flatten())
-                counts = np.bincount(row * (2 * classes) + cell, n, part.num_rows * 2 * classes).reshape(-1, 2 * classes)
-                at, known = _places(part.column("word").to_numpy().view(np.uint64), words)
-                best = best_classes(counts, np.where(known, labels[at], NONE), between)
-                yield pa.RecordBatch.from_arrays([part.column("word"), pa.array(best)], names=["word", "label"])
-
-    lists = beside.filter("word <> 0 AND cell >= 0").groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("cells"))
-    return lists.mapInArrow(choose, "word long, label long")
+        sides = np.zeros(2 * classes * classes)
+        none = np.zeros(0, np.int64)
+        word, cell, n = none, none, none
+        for batch in chain(batches, [None]):
+            end = len(word)
+            if batch is not None:
+                cells, counts = batch.column("cells"), batch.column("n")
+                more = np.repeat(batch.column("word").to_numpy(), cells.value_lengths().to_numpy())
+                word, cell, n = (np.concatenate(x) for x in ((word, more), (cell, cells.flatten().to_numpy()), (n, counts.flatten().to_numpy())))
+                # The last word may go on in the next batch.
+                end = int(np.searchsorted(word, word[-1])) if len(word) else 0
+            starts = np.flatnonzero(np.diff(word[:end], prepend=word[:1] - 1))
+            for low in range(0, len(starts), 512):
+                first = starts[low : low + 512]
+                run = slice(first[0], starts[low + 512] if low + 512 < len(starts) else end)
+                place = np.repeat(np.arange(len(first)), np.diff(np.append(first, run.stop)))
+                at, known = _places(word[first].view(np.uint64), words)
+                best = best_classes(place, cell[run], n[run], np.where(known, labels[at], NONE), between, gains)
+                fresh = ~known[place]
+                np.add.at(sides, best[place[fresh]] * (2 * classes) + cell[run][fresh], n[run][fresh])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (word[first], best, np.zeros(len(first), np.int64))], names=["word", "label", "n"])
+            sums = np.bincount(cell[end:], n[end:])
+            cell = np.flatnonzero(sums)
+            word, n = np.repeat(word[-1:], len(cell)), sums[cell]
+        seen = np.flatnonzero(sides)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.zeros(len(seen), np.int64), seen, sides[seen].astype(np.int64))], names=["word", "label", "n"])
+
+    lists = beside.filter("word <> 0 AND other = 0").select("word", "cells", "n").repartition("word").sortWithinPartitions("word")
+    return lists.mapInArrow(choose, "word long, label long, n long")
 
 
 def fit(docs: DataFrame, counts: DataFrame) -> ClassModel:
@@ -216,28 +306,30 @@ def fit(docs: DataFrame, counts: DataFrame) -> ClassModel:
     labels = np.full(len(words), NONE)
     labels[0], labels[leading] = 0, 1 + np.arange(len(leading))
     size, nobody = 1 + len(leading), lambda word, known: np.zeros(len(word), bool)
-    pairs = _matrix(neighbour_counts(docs, words, labels, size, nobody), size, size)
+    pairs = _class_bigrams(neighbour_counts(docs, words, labels, size, nobody), size)
     labels[np.append(0, leading)] = exchange(pairs, classes)
     for part in range(-1, PARTS):
         moving = lambda word, known, part=part: known & (word != END) & ((word % np.uint64(PARTS) == part) | (part < 0))
         beside = neighbour_counts(docs, words, labels, classes, moving)
-        between = _matrix(beside.filter("word = 0"), classes, classes)
-        moves = _moves(beside, words, labels, between).toArrow()
+        between = _class_bigrams(beside, classes)
+        moves = _moves(beside, words, labels, between).filter("word <> 0").toArrow()
         at, _ = _places(moves["word"].to_numpy().view(np.uint64), words)
         labels[at] = moves["label"].to_numpy()
     unseen = int(np.bincount(labels[labels > 0], minlength=2).argmax()) or 1
     labels[labels < 0] = unseen
 
     beside = neighbour_counts(docs, words, labels, classes, lambda word, known: ~known)
-    between = _matrix(beside.filter("word = 0"), classes, classes)
+    between = _class_bigrams(beside, classes)
+    moves = cut_lineage(_moves(beside, words, labels, between))
     others = cut_lineage(
-        counts.filter(~frequent).join(_moves(beside, words, labels, between), "word", "left")
+        counts.filter(~frequent).join(moves.filter("word <> 0").select("word", "label"), "word", "left")
         .select("word", "n", F.coalesce("label", F.lit(unseen)).cast("long").alias("label"))
     )
-    alone = beside.filter("word <> 0").join(others.select("word", "label"), "word")
-    sides = _matrix(alone.filter("cell >= 0").select((F.col("label") * 2 * classes + F.col("cell")).alias("cell"), "n"), classes, 2 * classes)
+    sides = _matrix(moves.filter("word = 0").select(F.col("label").alias("cell"), "n"), classes, 2 * classes)
+    first = others.select("word", "label")
     second = others.select(F.col("word").alias("other"), F.col("label").alias("next"))
-    both = alone.filter("cell < 0").join(second, "other").select((F.col("label") * classes + F.col("next")).alias("cell"), "n")
+    both = beside.filter("other <> 0").select("word", "other").join(first, "word").join(second, "other")
+    both = both.select((F.col("label") * classes + F.col("next")).alias("cell"), F.lit(1).alias("n"))
     between += sides[:, :classes] + sides[:, classes:].T + _matrix(both, classes, classes)
 
     types = np.bincount(labels[1:], minlength=classes).astype(float)

@@ -138,6 +138,17 @@ def test_exchange_separates_word_groups():
     assert classes[0] == 0 and len(set(classes[1:11])) == 1 and len(set(classes[11:])) == 1 and classes[1] != classes[11]
 
 
+def test_neighbours_of_a_word_travel_in_one_row(spark):
+    """However many classes stand beside a word, a stretch of texts yields one row for it."""
+    names = [f"w{i}" for i in range(40)]
+    docs = spark.createDataFrame([(" ".join(f"the {name}" for name in names),)] * 3, "text string").coalesce(1)
+    words = np.unique(np.append(text.word_hashes(pa.array(["the", *names]), text.WHITE_SPACE)[0], class_model.END))
+    beside = class_model.neighbour_counts(docs, words, np.arange(len(words)), len(words), lambda word, known: word != class_model.END)
+    rows = beside.filter("word <> 0").collect()
+    assert len(rows) == len({row.word for row in rows}) == 41
+    assert sorted(sum(row.n) for row in rows) == [6] * 40 + [240]
+
+
 @pytest.mark.parametrize("share", [class_model.KNOWN_SHARE, 1 / 1600])
 def test_words_are_clustered_by_their_neighbours(spark, monkeypatch, share):
     """Made-up nouns and verbs with the same endings, each too rare to lead, end in different classes."""
