@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from glucoscope.operators import clustering, scores
+from glucoscope.operators import clustering, nearby, scores
 
 
 def brute_dbscan(x: np.ndarray, eps: float, min_samples: int):
@@ -66,6 +66,26 @@ def test_dbscan_equals_brute_force_on_random_points(spark, seed):
     assert [r.kind == "core" for r in got] == list(core)
 
 
+def test_dense_regions_are_counted_without_comparing_all_pairs(monkeypatch):
+    """Neighbour counts equal brute force, while far fewer points are compared than there are pairs."""
+    rng = np.random.default_rng(5)
+    a, b, weights = rng.uniform(0, 1, (4000, 2)), rng.uniform(0.5, 2, (4000, 2)), rng.integers(1, 4, 4000)
+    compared, edge_pairs = [], nearby._edge_pairs
+
+    def counted(*args):
+        for own, other, near in edge_pairs(*args):
+            compared.append(0 if near is None else near.size)
+            yield own, other, near
+
+    monkeypatch.setattr(nearby, "_edge_pairs", counted)
+    near = ((a[:, None] - b) ** 2).sum(-1) <= 0.5 ** 2
+    assert (nearby.weight_within(a, b, weights, 0.5) == near @ weights).all()
+    assert sum(compared) < near.size / 4
+    ones = np.ones(4000)
+    assert nearby.any_within(nearby.Box(a, ones), nearby.Box(b, ones), 0.01)
+    assert not nearby.any_within(nearby.Box(a, ones), nearby.Box(b + 1, ones), 0.01)
+
+
 def test_neighbour_pairs_are_symmetric_and_complete(spark):
     rng = np.random.default_rng(7)
     x = rng.normal(0, 0.3, size=(120, 2))
