@@ -56,7 +56,7 @@ def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, *partition_by: str) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     The result has a short plan, and its files survive the loss of any
@@ -66,8 +66,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     push filters, and adaptive execution sees the real size. The schema is
     passed on read so an empty result stays readable. The folder is new for
     every call and is left in place, like checkpoint files.
+
+    ``partition_by`` names the last columns of ``df``: a later filter on them reads only the matching files.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, "stage")
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from glucoscope.operators import ingest
+from glucoscope.runtime import cut_lineage
 from glucoscope.streaming.merge_log import MergeLog
 
 _FIRST = T.StructType([T.StructField("uploaded_at", T.TimestampNTZType()), T.StructField("upload_id", T.LongType())])
@@ -97,6 +98,17 @@ def pump_table() -> KeyedTable:
     )
 
 
+def split_by_arrival(raw: DataFrame, window_days: int = 7) -> list[tuple[int, DataFrame]]:
+    """The lines of each arrival window, in order of arrival, with the window's number.
+
+    All lines are written once, split by window, so that each window is read on its own and not by a scan of all.
+    """
+    window = F.floor(F.unix_date(F.to_date("uploaded_at")) / F.lit(window_days))
+    split = cut_lineage(raw.withColumn("arrival_window", window), "arrival_window")
+    windows = [r["arrival_window"] for r in split.select("arrival_window").distinct().orderBy("arrival_window").collect()]
+    return [(w, split.filter(F.col("arrival_window") == w).drop("arrival_window")) for w in windows if w is not None]
+
+
 def upsert_exports(
     spark: SparkSession, raw: DataFrame, root: str, table: KeyedTable,
     window_days: int = 7, max_batches: int | None = None,
@@ -109,13 +121,10 @@ def upsert_exports(
     """
     log = MergeLog(spark, root)
     applied = log.applied_units().withColumnRenamed("unit", "upload_id")
-    pending = raw.join(applied, "upload_id", "left_anti")
-    window = F.floor(F.unix_date(F.to_date("uploaded_at")) / F.lit(window_days))
-    windows = [r["w"] for r in pending.select(window.alias("w")).distinct().orderBy("w").collect()]
-    for i, w in enumerate(windows):
+    pending = split_by_arrival(raw.join(applied, "upload_id", "left_anti").select(*raw.columns), window_days)
+    for i, (w, batch) in enumerate(pending):
         if max_batches is not None and i >= max_batches:
             break
-        batch = pending.filter(window == F.lit(w))
         units = batch.select(F.col("upload_id").alias("unit")).distinct()
         table.apply(log, f"arrival-{int(w):08d}-{uuid.uuid4().hex[:8]}", batch, units)
     return log

@@ -12,7 +12,7 @@ from glucoscope.plans import incremental, time_in_range
 from glucoscope.sources.tables import read_table
 from glucoscope.streaming import streams
 from glucoscope.streaming.merge_log import MergeLog
-from glucoscope.streaming.upsert import pump_table
+from glucoscope.streaming.upsert import pump_table, split_by_arrival
 
 
 def _scratch(name):
@@ -87,3 +87,14 @@ def test_report_stream_equals_batch_report(spark, sf0001):
     job = streams.SubjectResultStream(spark, os.path.join(base, "state"), time_in_range.band_report, probe.schema)
     job.run(cgm, pump, os.path.join(base, "ckpt"))
     assert sorted(job.current().collect()) == sorted(probe.collect())
+
+
+def test_each_arrival_window_reads_only_its_own_lines(spark, sf0001):
+    raw = read_table(spark, sf0001, "pump_events")
+    windows = split_by_arrival(raw)
+    assert [w for w, _ in windows] == sorted({w for w, _ in windows}) and len(windows) > 1
+    assert sum(lines.count() for _, lines in windows) == raw.count()
+    for _, lines in windows:
+        assert lines.columns == raw.columns
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(arrival_window" in plan
