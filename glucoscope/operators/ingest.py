@@ -108,6 +108,19 @@ def readings(raw: DataFrame) -> DataFrame:
     return readings_view(clean_readings(raw))
 
 
+def glucose_readings(raw: DataFrame) -> DataFrame:
+    """The columns of ``readings`` that glucose analyses use: reading_id, subject_id, ts, day, glucose.
+
+    They are picked together with the arrival that orders the copies, so each reading is sorted and shuffled with
+    its arrival once instead of once per column.
+    """
+    first = F.min(F.struct("uploaded_at", "upload_id", "subject_id", "ts", "glucose")).alias("_first")
+    merged = parse_readings(raw).groupBy("reading_id").agg(first).select("reading_id", "_first.*")
+    return merged.filter(F.col("ts").isNotNull()).select(
+        "reading_id", "subject_id", "ts", F.to_date("ts").alias("day"), "glucose"
+    )
+
+
 def parse_pump(raw: DataFrame) -> DataFrame:
     return raw.withColumn("ts", device_timestamp("event_date", "event_time"))
 

@@ -111,51 +111,6 @@ def carry_last(
     )
 
 
-def carry_both(
-    df: DataFrame,
-    keys: Sequence[str],
-    bucket: str,
-    order: Sequence[str],
-    value: Column,
-    prev_name: str,
-    next_name: str,
-) -> DataFrame:
-    """Both carries of ``carry_last`` with ``strict=False`` in one pass.
-
-    ``prev_name``: the last non-null ``value`` at or before the row;
-    ``next_name``: the first non-null ``value`` at or after it. One bucket
-    summary holds both edges, so the pair costs one aggregation and one join.
-    """
-    keys = list(keys)
-    part = Window.partitionBy(*keys, bucket)
-    fwd = part.orderBy(*_order(order, False)).rowsBetween(Window.unboundedPreceding, 0)
-    bwd = part.orderBy(*_order(order, True)).rowsBetween(Window.unboundedPreceding, 0)
-    staged = df.withColumn("_carry_value", value)
-    local = (
-        staged.withColumn("_carry_prev", F.last("_carry_value", ignorenulls=True).over(fwd))
-        .withColumn("_carry_next", F.last("_carry_value", ignorenulls=True).over(bwd))
-    )
-    ranked = F.when(F.col("_carry_value").isNotNull(), F.struct(*[F.col(c) for c in order]))
-    edges = staged.groupBy(*keys, bucket).agg(
-        F.max_by("_carry_value", ranked).alias("_last_edge"),
-        F.min_by("_carry_value", ranked).alias("_first_edge"),
-    )
-    across = Window.partitionBy(*keys)
-    carried = edges.select(
-        *keys, bucket,
-        F.last("_last_edge", ignorenulls=True).over(
-            across.orderBy(F.col(bucket).asc()).rowsBetween(Window.unboundedPreceding, -1)).alias("_in_prev"),
-        F.last("_first_edge", ignorenulls=True).over(
-            across.orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, -1)).alias("_in_next"),
-    )
-    return (
-        local.join(carried, [*keys, bucket])
-        .withColumn(prev_name, F.coalesce(F.col("_carry_prev"), F.col("_in_prev")))
-        .withColumn(next_name, F.coalesce(F.col("_carry_next"), F.col("_in_next")))
-        .drop("_carry_value", "_carry_prev", "_carry_next", "_in_prev", "_in_next")
-    )
-
-
 def global_index(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """0-based position of each row in ``order`` over the whole table, with no single-task sort.
 

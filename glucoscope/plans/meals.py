@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glucoscope.operators import features, impute, meals, modes
-from glucoscope.plans.time_in_range import load_device_csv, load_meal_lines, load_pump, load_readings, load_switches
+from glucoscope.plans.time_in_range import load_device_csv, load_glucose, load_meal_lines, load_pump, load_switches
 from glucoscope.runtime import cut_lineage, output_root
 from glucoscope.sources import sinks
 
@@ -41,7 +41,7 @@ def stages_from(readings: DataFrame, pump: DataFrame, materialise: bool = True)
 
 
 def meal_stages(spark: SparkSession, source_dir: str, materialise: bool = True) -> MealStages:
-    return stages_from(load_readings(spark, source_dir), load_meal_lines(spark, source_dir), materialise)
+    return stages_from(load_glucose(spark, source_dir), load_meal_lines(spark, source_dir), materialise)
 
 
 def meal_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def usable_windows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _imputed_from(st: MealStages, along: str) -> DataFrame:
-    usable = cut_lineage(impute.usable_windows(st.cells, st.shape))
+    usable = impute.usable_windows(st.cells, st.shape)
     return impute.imputed_windows(usable, impute.kept_meals(st.cells, st.shape), st.isolated, along)
 
 
@@ -128,7 +128,7 @@ def feature_table(readings: DataFrame, pump: DataFrame) -> DataFrame:
 
 def meal_features_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per usable isolated meal: carbs, mean glucose, peak ratio and carb bin."""
-    return feature_table(load_readings(spark, source_dir), load_meal_lines(spark, source_dir))
+    return feature_table(load_glucose(spark, source_dir), load_meal_lines(spark, source_dir))
 
 
 def meal_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def feature_points(spark: SparkSession, source_dir: str) -> DataFrame:
 def postprandial_response(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per isolated meal: glucose before eating, the peak within two hours and time to reach it."""
     iso = meals.isolated_meals(meals.meal_events(load_meal_lines(spark, source_dir)))
-    return meals.postprandial_response(iso, load_readings(spark, source_dir))
+    return meals.postprandial_response(iso, load_glucose(spark, source_dir))
 
 
 def meal_response_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def meal_response_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     The rise (peak within two hours minus the last reading before eating)
     comes from ``postprandial_response`` for the same meals.
     """
-    readings = load_readings(spark, source_dir)
+    readings = load_glucose(spark, source_dir)
     pump = load_meal_lines(spark, source_dir)
     feats = feature_table(readings, pump)
     rise = meals.postprandial_response(meals.isolated_meals(meals.meal_events(pump)), readings)

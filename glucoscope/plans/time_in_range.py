@@ -24,6 +24,10 @@ def load_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.readings(read_readings_raw(spark, source_dir))
 
 
+def load_glucose(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.glucose_readings(read_readings_raw(spark, source_dir))
+
+
 def load_pump(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.pump_events(read_pump_raw(spark, source_dir))
 

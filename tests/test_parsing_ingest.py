@@ -75,3 +75,16 @@ def test_the_first_copy_to_arrive_counts(spark):
     parts = [ingest.reading_partials(rows.filter(rows.upload_id == i)) for i in (9, 8, 7, 5)]
     merged = parts[0].union(parts[1]).union(parts[2]).union(parts[3])
     assert value(ingest.merge_reading_partials(merged)) == want
+
+
+def test_glucose_readings_pick_all_values_from_the_first_copy_at_once(spark):
+    """Device lines made up for the test: a reading re-sent with other values, and one whose first copy has no time."""
+    early, late = dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 9)
+    raw = spark.createDataFrame([
+        (1, 7, 1, 20, "1/2/2024", "8:00:00", 120.0, None, None, late), (1, 7, 1, 10, "1/2/2024", "8:05:00", None, None, None, early),
+        (2, 7, 1, 10, "bad", "8:00:00", 90.0, None, None, early), (2, 7, 1, 20, "1/2/2024", "8:10:00", 90.0, None, None, late),
+    ], CGM_READINGS)
+    got = ingest.glucose_readings(raw)
+    assert got.collect() == ingest.readings(raw).select(got.columns).collect()
+    assert [(r.reading_id, r.ts, r.glucose) for r in got.collect()] == [(1, dt.datetime(2024, 1, 2, 8, 5), None)]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("min(") == 1
