@@ -86,6 +86,31 @@ def test_dense_regions_are_counted_without_comparing_all_pairs(monkeypatch):
     assert not nearby.any_within(nearby.Box(a, ones), nearby.Box(b + 1, ones), 0.01)
 
 
+def test_pairs_of_boxes_are_compared_in_few_steps(monkeypatch):
+    """A dense square of points takes a few array steps, not one for each pair of boxes on the edge of the radius."""
+    points = np.random.default_rng(6).uniform(0, 1, (5000, 2))
+    steps, edge_pairs = [], nearby._edge_pairs
+
+    def counted(*args):
+        for found in edge_pairs(*args):
+            steps.append(1)
+            yield found
+
+    monkeypatch.setattr(nearby, "_edge_pairs", counted)
+    near = ((points[:, None] - points) ** 2).sum(-1) <= 0.2 ** 2
+    assert (nearby.weight_within(points, points, np.ones(5000, int), 0.2) == near.sum(1)).all()
+    assert len(steps) < 200
+
+
+def test_dbscan_across_tiles_equals_brute_force(spark):
+    """Chains of points through many cells and both signs of the coordinates, with far more points than a box holds."""
+    rng = np.random.default_rng(8)
+    x = np.vstack([rng.uniform(-1.2, 1.2, (900, 2)), np.column_stack([np.arange(-4, 4, 0.06), np.full(134, 1.5)])])
+    got = clustering.dbscan(_points(spark, x[:, 0], x[:, 1]), "id", ["x", "y"], eps=0.19, min_samples=5).orderBy("id").collect()
+    labels, nb, _ = brute_dbscan(x, 0.19, 5)
+    assert [(r.cluster, r.neighbours) for r in got] == list(zip(labels, nb))
+
+
 def test_neighbour_pairs_are_symmetric_and_complete(spark):
     rng = np.random.default_rng(7)
     x = rng.normal(0, 0.3, size=(120, 2))
