@@ -25,7 +25,7 @@ def _publish_clean(spark: SparkSession, clean: DataFrame, quarantine: DataFrame,
                    columns: list[str]) -> DataFrame:
     root = output_root(spark)
     path = sinks.publish_table(
-        clean.withColumn("day", F.to_date("ts")), root, table, partition_by=["day"], cluster_by=["subject_id"]
+        clean.withColumn("day", F.to_date("ts")), root, table, partition_by=["day"]
     )
     sinks.publish_table(quarantine, root, f"{table}_quarantine")
     return sinks.read_published(spark, path).select(*columns)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from glucoscope.operators import ingest
 from glucoscope.plans import meals, time_in_range
+from glucoscope.sources.tables import read_pump_raw, read_readings_raw
 
 
 def _plan(df) -> str:
@@ -47,3 +49,10 @@ def test_bolus_filter_reaches_the_scan(spark, sf001):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "GreaterThan(bolus_volume_delivered,0.0)" in scan
     assert "notes" not in scan
+
+
+def test_device_lines_are_shuffled_once_and_as_they_are(spark, sf001):
+    readings = read_readings_raw(spark, sf001)
+    for df in (ingest.clean_readings(readings), ingest.glucose_readings(readings), ingest.clean_pump(read_pump_raw(spark, sf001))):
+        before, *after = _plan(df).split("Exchange")
+        assert len(after) == 1 and "Aggregate" in before and "Aggregate" not in after[0]
